@@ -1,14 +1,19 @@
 """Reference SQL (DuckDB dialect) per job, keyed by job name.
 
-Each statement reads the raw tables as views named after them and states
-the job's result independently of the Spark plan; the tests compare both.
+Each statement reads the raw tables as views named after them and states the
+job's result independently of the Spark plan; the tests compare both.
 """
 
 from __future__ import annotations
 
-from fundlake.operators.nav_sql import CLEAN_NAV_HISTORY_SQL, MONTHLY_AVG_NAV_SQL
+from fundlake.operators.nav_sql import CLEAN_NAV_HISTORY_SQL
+from fundlake.plans.warehouse_sql import (CLEAN_PERFORMANCE_SQL, CLEAN_TRANSACTIONS_SQL, REPORT_SQL,
+                                          TRANSACTION_REJECTS_SQL)
 
 REFERENCE_SQL: dict[str, str] = {
     "clean_nav_history": CLEAN_NAV_HISTORY_SQL,
-    "monthly_avg_nav": MONTHLY_AVG_NAV_SQL,
+    "clean_transactions": CLEAN_TRANSACTIONS_SQL,
+    "transaction_rejects": TRANSACTION_REJECTS_SQL,
+    "clean_performance": CLEAN_PERFORMANCE_SQL,
+    **REPORT_SQL,
 }
