@@ -11,15 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space in the Unicode sense (tabs, no-break spaces, ...).
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic spaces).
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain finite decimal: optional sign, digits with optional point and digits
 # (or a point and digits), optional exponent.
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # Everything from the first space, or from a 'T' right after a digit, is a time of day.
-_TIME_OF_DAY = r"^([^ ]*?)(?: |(?<=[0-9])T).*$"
+_T_TIME_OF_DAY = r"(?<=[0-9])T.*$"
 
 # Accepted date shapes after folding '/' and '.' to '-': day-month-year,
 # year-month-day and day-monthname-year; a four-digit year other than 0000.
@@ -68,8 +74,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -102,7 +108,9 @@ def parse_date(c: Column | str) -> Column:
     Drops a time of day, folds '/' and '.' to '-', then tries d-M-yyyy,
     yyyy-M-d and d-MMM-yyyy (English month abbreviation, any case).
     """
-    t = F.translate(F.regexp_replace(strip_ws(c), _TIME_OF_DAY, "$1"), "/.", "--")
+    day = F.substring_index(strip_ws(c), " ", 1)
+    day = F.when(day.contains("T"), F.regexp_replace(day, _T_TIME_OF_DAY, "")).otherwise(day)
+    t = F.translate(day, "/.", "--")
     return (
         F.when(t.rlike(_DATE_DMY), F.try_to_date(t, "d-M-yyyy"))
         .when(t.rlike(_DATE_YMD), F.try_to_date(t, "yyyy-M-d"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import clean_code, parse_date, parse_number
+from fundlake.operators.rows import keep_rows
 from fundlake.schemas import NAV_EXTRAS
 
 MISSING_CODE = "missing_code"
@@ -63,7 +64,7 @@ def nav_lines(raw: DataFrame, extras: bool = True) -> DataFrame:
 
 def valid_nav_lines(raw: DataFrame, extras: bool = True) -> DataFrame:
     """Lines with a code, a real date and a positive NAV; copies are not removed here."""
-    return nav_lines(raw, extras).where(F.col("reason").isNull()).drop("reason")
+    return keep_rows(nav_lines(raw, extras), F.col("reason").isNull()).drop("reason")
 
 
 def drop_invalid_rows(raw: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def drop_invalid_rows(raw: DataFrame) -> DataFrame:
 
 def nav_rejects(raw: DataFrame) -> DataFrame:
     """Quarantine: distinct NAV lines that fail a rule, with the first failing reason."""
-    return (nav_lines(raw, extras=False).where(F.col("reason").isNotNull())
-            .select(*_LINE, "reason").distinct())
+    lines = nav_lines(raw, extras=False).select(*_LINE, "reason")
+    return keep_rows(lines, F.col("reason").isNotNull()).distinct()
 
 
 def dedupe_keep_last(valid: DataFrame) -> DataFrame:

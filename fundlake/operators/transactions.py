@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.rules import (clean_code, is_blank, kyc_label, parse_date, parse_number,
                                       transaction_type_label)
+from fundlake.operators.rows import keep_rows
 
 BAD_DATE = "bad_date"
 MISSING_TYPE = "missing_type"
@@ -50,13 +51,13 @@ def transaction_lines(raw: DataFrame) -> DataFrame:
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Kept lines: real date, positive amount, present type; labels and numbers parsed."""
-    return transaction_lines(raw).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    return keep_rows(transaction_lines(raw), F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def transaction_rejects(raw: DataFrame) -> DataFrame:
     """Quarantine of the distinct lines the cleaner drops, each with one reason."""
-    return transaction_lines(raw).where(F.col("reason").isNotNull()).select(
-        "file_id", "line_no", "reason")
+    lines = transaction_lines(raw).select("file_id", "line_no", "reason")
+    return keep_rows(lines, F.col("reason").isNotNull())
 
 
 def export_order(clean: DataFrame) -> DataFrame:

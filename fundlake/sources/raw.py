@@ -6,10 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.schemas import FUND_TABLES, RAW_SCHEMAS
 
-
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+# The columns that identify one landed line (or payload, or file) of each table.
+LINE_KEYS = {
+    "fund_master": ("file_id", "line_no"),
+    "nav_history": ("file_id", "line_no"),
+    "investor_transactions": ("file_id", "line_no"),
+    "scheme_performance": ("file_id", "line_no"),
+    "nav_payloads": ("fetch_id",),
+    "landed_files": ("file_id",),
+}
+
+
+def spread_lines(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    Parquet cannot split inside a row group, so a table landed as a few large row
+    groups is parsed by a few tasks while the rest of the cluster idles. Below the
+    default parallelism the lines are hash-partitioned by their line id (a
+    deterministic placement, safe to recompute after an executor loss); a large
+    input already has more splits than cores and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
+def read_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landing table ``<base_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_lines(df, LINE_KEYS[name]) if spread else df
 
 
 def read_fund_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
