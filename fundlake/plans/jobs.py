@@ -344,3 +344,15 @@ def approx_nav_quantiles_by_category(spark, raw_dir):
     q = F.percentile_approx("daily_return", [0.05, 0.5, 0.95], 10000)
     return joined.groupBy("category").agg(q.alias("q")).select(
         "category", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
+
+
+# ---------------------------------------------------------------- incremental
+
+def incremental_nav_merge(spark, raw_dir, batches: int = 4):
+    """Merge the NAV history into a fresh store in ascending file order, in about
+    ``batches`` commits, and return the stored clean table."""
+    from fundlake.streaming.nav_merge import incremental_nav_merge as merge
+    raw = _nav(spark, raw_dir)
+    files = raw.select(F.count_distinct("file_id")).first()[0]
+    per_commit = max(1, -(-files // batches))
+    return merge(spark, raw, fresh_work_dir(spark, "nav-merge"), batch_files=per_commit)
