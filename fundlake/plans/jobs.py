@@ -148,6 +148,11 @@ def drop_invalid_rows(spark, raw_dir):
     return nav.drop_invalid_rows(_nav(spark, raw_dir))
 
 
+def nav_rejects(spark, raw_dir):
+    """Quarantine of the NAV cleaner: each distinct failing line with its first reason."""
+    return nav.nav_rejects(_nav(spark, raw_dir))
+
+
 def dedupe_keep_last(spark, raw_dir):
     return nav.dedupe_keep_last(nav.drop_invalid_rows(_nav(spark, raw_dir)))
 

@@ -18,7 +18,7 @@ from fundlake.sources.raw import read_raw
 
 def raw_table_exists(spark: SparkSession, raw_dir: str, name: str) -> bool:
     try:
-        read_raw(spark, raw_dir, name).schema
+        read_raw(spark, raw_dir, name, spread=False).schema
         return True
     except Exception:
         return False
