@@ -9,8 +9,11 @@ per-investor XIRR solver receives.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +98,11 @@ def solve_xirr(t: np.ndarray, f: np.ndarray, low: float = XIRR_LOW,
     return float(min(roots, key=abs))
 
 
+# The solver runs in executor Python workers; shipping this module's code with
+# the task means executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _xirr_batches(batches):
     for pdf in batches:
         out = [solve_xirr(np.asarray(t, dtype=float), np.asarray(f, dtype=float)) if ok else None
