@@ -88,3 +88,59 @@ SELECT amfi_code, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEG
 FROM ({CLEAN_NAV_HISTORY_SQL})
 GROUP BY ALL ORDER BY 1, 2, 3
 """
+
+DROP_INVALID_ROWS_SQL = f"""
+SELECT DISTINCT file_id, line_no, amfi_code, date, nav FROM ({VALID_NAV_LINES_SQL})
+"""
+
+DEDUPE_KEEP_LAST_SQL = f"""
+SELECT amfi_code, date, file_id, line_no, nav FROM (
+  SELECT *, row_number() OVER (PARTITION BY amfi_code, date ORDER BY file_id DESC, line_no DESC) AS rn
+  FROM ({DROP_INVALID_ROWS_SQL})) WHERE rn = 1
+"""
+
+NAV_REJECTS_SQL = f"""
+SELECT DISTINCT file_id, line_no,
+       CASE WHEN amfi_code IS NULL THEN 'missing_code' WHEN date IS NULL THEN 'bad_date'
+            ELSE 'bad_nav' END AS reason
+FROM ({NAV_LINES_SQL})
+WHERE amfi_code IS NULL OR date IS NULL OR NOT coalesce(nav > 0, false)
+"""
+
+NAV_DUPLICATE_CONFLICTS_SQL = f"""
+WITH v AS ({DROP_INVALID_ROWS_SQL})
+SELECT amfi_code, date, count(*) AS n_lines, count(DISTINCT nav) AS n_values,
+       min(nav) AS min_nav, max(nav) AS max_nav,
+       (SELECT k.nav FROM v k WHERE k.amfi_code = g.amfi_code AND k.date = g.date
+        ORDER BY k.file_id DESC, k.line_no DESC LIMIT 1) AS kept_nav
+FROM v g GROUP BY amfi_code, date HAVING count(DISTINCT nav) >= 2
+"""
+
+NAV_GAP_SUMMARY_SQL = f"""
+WITH c AS (SELECT h.amfi_code, h.date, k.amfi_code IS NOT NULL AS observed
+           FROM ({CLEAN_NAV_HISTORY_SQL}) h
+           LEFT JOIN ({KEPT_NAV_SQL}) k ON k.amfi_code = h.amfi_code AND k.date = h.date),
+runs AS (SELECT amfi_code, date, observed,
+                sum(CASE WHEN observed THEN 1 ELSE 0 END) OVER (PARTITION BY amfi_code ORDER BY date) AS grp
+         FROM c),
+fills AS (SELECT amfi_code, grp, count(*) FILTER (WHERE NOT observed) AS n FROM runs GROUP BY ALL)
+SELECT c.amfi_code, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS BIGINT) AS days,
+       count(*) FILTER (WHERE observed) AS observed_days,
+       CAST(count(*) FILTER (WHERE NOT observed) AS BIGINT) AS filled_days,
+       CAST((SELECT max(n) FROM fills f WHERE f.amfi_code = c.amfi_code) AS BIGINT) AS longest_fill
+FROM c GROUP BY c.amfi_code
+"""
+
+FUND_DAILY_RETURNS_SQL = f"""
+SELECT amfi_code, date, nav, daily_return FROM (
+  SELECT amfi_code, date, nav,
+         nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY date) - 1 AS daily_return
+  FROM ({CLEAN_NAV_HISTORY_SQL})) WHERE daily_return IS NOT NULL
+"""
+
+ROLLING_NAV_VOLATILITY_SQL = f"""
+SELECT amfi_code, date,
+       CASE WHEN count(daily_return) OVER w = 30 THEN stddev_samp(daily_return) OVER w END AS vol_30d
+FROM ({FUND_DAILY_RETURNS_SQL})
+WINDOW w AS (PARTITION BY amfi_code ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
