@@ -147,16 +147,19 @@ def nav_duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Fund-days whose distinct valid lines carry two or more NAV values, with the
     extremes and the value the keep-last rule retains.
 
-    One shuffle on (amfi_code, date): copies of a line share that key, so the
-    copy-dedupe and the per-day aggregate both run on the same partitioning.
+    Every step is a grouped aggregate with map-side combining, so a fund-day that
+    holds a large share of all lines is never sent whole to one task: copies of a
+    line collapse on the line id (spread by line, not by day), then lines collapse
+    to one row per (fund, day, value) with its count and last line, and only those
+    rows meet per fund-day.
     """
-    valid = valid_nav_lines(raw, extras=False).repartition("amfi_code", "date")
-    lines = valid.dropDuplicates(["amfi_code", "date", "file_id", "line_no"])
-    return (lines.groupBy("amfi_code", "date")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count_distinct("nav").alias("n_values"),
+    lines = valid_nav_lines(raw, extras=False).dropDuplicates(["file_id", "line_no"])
+    values = lines.groupBy("amfi_code", "date", "nav").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(_line_order()).alias("_last"))
+    return (values.groupBy("amfi_code", "date")
+            .agg(F.sum("_n").alias("n_lines"), F.count(F.lit(1)).alias("n_values"),
                  F.min("nav").alias("min_nav"), F.max("nav").alias("max_nav"),
-                 F.max_by("nav", _line_order()).alias("kept_nav"))
+                 F.max_by("nav", "_last").alias("kept_nav"))
             .where(F.col("n_values") >= 2))
 
 

@@ -27,12 +27,26 @@ def master_lines(master: DataFrame) -> DataFrame:
 
 def _version_starts(lines: DataFrame) -> DataFrame:
     """Lines that start a version: the first of a code, or attributes that differ
-    (null-safe) from the previous line of the same code in file order."""
-    w = Window.partitionBy("amfi_code").orderBy("file_id", "line_no")
+    (null-safe) from the previous line of the same code in file order.
+
+    The comparison is split by (code, file): inside a file each line meets the
+    line before it, and a file's first line meets the last line of the code's
+    previous file, found from one summary row per (code, file). No window holds
+    more than one file's lines of one code, so a code present on a large share of
+    all lines is spread over its files.
+    """
     attrs = F.struct(*MASTER_ATTRIBUTES)
-    prev = F.lag(attrs).over(w)
-    first = F.row_number().over(w) == 1
-    return lines.withColumn("_start", first | ~prev.eqNullSafe(attrs)).where("_start")
+    in_file = Window.partitionBy("amfi_code", "file_id").orderBy("line_no")
+    tagged = lines.withColumn("_a", attrs).withColumn("_prev", F.lag("_a").over(in_file))
+    files = tagged.groupBy("amfi_code", "file_id").agg(
+        F.min("line_no").alias("_first_line"), F.max_by("_a", "line_no").alias("_last"))
+    by_file = Window.partitionBy("amfi_code").orderBy("file_id")
+    files = files.select("amfi_code", "file_id", "_first_line",
+                         F.lag("_last").over(by_file).alias("_prev_file_last"))
+    joined = tagged.join(files, ["amfi_code", "file_id"])
+    prev = F.when(F.col("line_no") == F.col("_first_line"), F.col("_prev_file_last")).otherwise(F.col("_prev"))
+    start = prev.isNull() | ~prev.eqNullSafe(F.col("_a"))
+    return joined.where(start).drop("_a", "_prev", "_first_line", "_prev_file_last")
 
 
 def _close_versions(starts: DataFrame, version_offset: DataFrame | None = None) -> DataFrame:
@@ -75,7 +89,7 @@ def merge_master_file(history: DataFrame, new_master_lines: DataFrame) -> DataFr
     offset = current.select("amfi_code", (F.col("version") - 1).alias("_v0"))
     merged_current = seed.join(new_starts.select("amfi_code").distinct(), "amfi_code", "left_semi")
     renumbered = _close_versions(
-        merged_current.withColumn("_start", F.lit(True)).unionByName(new_starts), offset)
+        merged_current.unionByName(new_starts), offset)
     touched = renumbered.select("amfi_code").distinct()
     untouched = history.join(touched, "amfi_code", "left_anti")
     old_closed = history.join(touched, "amfi_code", "left_semi").where(~F.col("is_current"))
