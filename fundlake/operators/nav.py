@@ -118,9 +118,12 @@ def forward_fill(dense: DataFrame, value: str = "nav") -> DataFrame:
     return dense.select("amfi_code", "date", F.last(value, ignorenulls=True).over(w).alias(value))
 
 
-def clean_kept_lines(raw: DataFrame) -> DataFrame:
-    """Valid lines reduced to the last line per fund and day, with extras and line ids."""
-    return dedupe_keep_last(valid_nav_lines(raw, extras=True))
+def clean_kept_lines(raw: DataFrame, extras: bool = True) -> DataFrame:
+    """Valid lines reduced to the last line per fund and day, with line ids (and the
+    extra columns when ``extras``). Jobs that need only code, date and NAV pass
+    ``extras=False``: the kept struct cannot be pruned after the aggregate, so
+    leaving the extras out keeps them out of the scan and the shuffle."""
+    return dedupe_keep_last(valid_nav_lines(raw, extras=extras))
 
 
 def densify_kept(kept: DataFrame, with_observed: bool = False) -> DataFrame:
@@ -169,7 +172,7 @@ def nav_gap_summary(raw: DataFrame) -> DataFrame:
     Computed on the kept rows only (one per observed day); the gap after a kept
     row is the number of days until the next one minus one.
     """
-    kept = _with_next_date(clean_kept_lines(raw).select("amfi_code", "date"))
+    kept = _with_next_date(clean_kept_lines(raw, extras=False).select("amfi_code", "date"))
     gap = F.coalesce(F.datediff("_next", "date") - 1, F.lit(0))
     per_fund = kept.groupBy("amfi_code").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
