@@ -5,9 +5,17 @@ Every job takes (spark, folder of the tables) and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlake.llm import simhash
+from fundlake.llm import (byte_bpe, host_rules, language, mixing, quality, simhash, token_files, topk, toxicity,
+                          url_filter)
+from fundlake.session import fresh_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +25,71 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate class."""
     return simhash.near_duplicates(_table(spark, folder, "documents")).drop("class_key", "row_key")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the URL models."""
+    pages = _table(spark, folder, "pages")
+    return url_filter.judge_urls(pages, url_filter.fit_urls(pages))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = _table(spark, folder, "documents")
+    return language.identify_language(docs, language.fit_language(docs))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = _table(spark, folder, "documents")
+    return quality.score_quality(docs, quality.fit_quality(docs, _table(spark, folder, "labels")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five largest inner products of every fiftieth vector with all others."""
+    return topk.top_products(_table(spark, folder, "embeddings"))
+
+
+def host_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and whether it and its host are wanted."""
+    return host_rules.judge_documents(_table(spark, folder, "documents")).drop("n_lines")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    return mixing.mix_sizes(_table(spark, folder, "documents")).drop("source")
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as packed token ids, read them back and report each one's place and checksum."""
+    path = fresh_work_dir(spark, "token-files")
+    encoded = token_files.encode_documents(_table(spark, folder, "documents"), token_files.tokenizer_json())
+    token_files.write_token_files(encoded, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity probabilities of every document and whether it is toxic."""
+    docs = _table(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, folder, "labels")))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for at in range(0, b.num_rows, 200):
+            part = b.slice(at, 200)
+            ids = part.column(1)
+            numbers = pa.ListArray.from_arrays(ids.offsets, pc.cast(ids.values, pa.string()))
+            sums = [[hashlib.sha256(x or b"").hexdigest() for x in texts.to_pylist()] for texts in
+                    (pc.binary_join(numbers, ",").cast(pa.binary()), part.column(2))]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pc.list_value_length(ids).cast(pa.int64()), *map(pa.array, sums)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by byte-level BPE, decode the ids, and report checksums of both."""
+    ranks = byte_bpe.load_ranks()
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
