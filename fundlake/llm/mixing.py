@@ -78,8 +78,9 @@ def mix_documents(docs: DataFrame, source_col: str = "source", id_col: str = "do
     """
     targets = source_targets(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
                              **options).checkpoint()
-    rates = targets.select(F.col("source").alias("_source"), "target", "source_size")
-    copies = _copies(F.col("target"), F.col("source_size"), "_key", seed=seed)
+    rates = targets.select(F.col("source").alias("_source"), F.col("target").alias("_target"),
+                           F.col("source_size").alias("_source_size"))
+    copies = _copies(F.col("_target"), F.col("_source_size"), "_key", seed=seed)
     plain = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    return (plain.join(small_or_plain(rates, targets.count()), plain[source_col].eqNullSafe(F.col("_source")))
+    return (plain.join(small_or_plain(rates, targets.count()), F.col(source_col).eqNullSafe(F.col("_source")))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns))

@@ -65,7 +65,7 @@ def _fit(links: int, passes: int, folds: int, kept_bytes: int = KEPT_BYTES):
     width = (1 << SLOT_BITS) + links
 
     def learn(rows, labels, passes):
-        model = Ftrl(width, alpha=0.3, l1=0.5, l2=0.1)
+        model = Ftrl(width, alpha=1.0, l1=4.0, l2=0.1)
         for _ in range(passes):
             for (slots, values), label in zip(rows, labels):
                 model.learn(slots, values, label)
