@@ -46,7 +46,6 @@ TRANSACTION_TYPE_LABELS = {
     "sell": "REDEMPTION",
     "withdrawal": "REDEMPTION",
 }
-TRANSACTION_LABELS = ("SIP", "LUMPSUM", "REDEMPTION", "UNKNOWN")
 PURCHASE_LABELS = ("SIP", "LUMPSUM")
 
 # KYC statuses that are kept (title-cased); anything else is Unknown.

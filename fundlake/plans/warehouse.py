@@ -299,10 +299,6 @@ def damage_dim_fund(dim: DataFrame) -> DataFrame:
     return kept.unionByName(twice)
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-
-
 __all__ = ["fact_nav", "fact_transactions", "fact_performance", "fact_aum", "dim_date",
            "dim_fund", "StarInputs", "star_frames", "report_tables", "build_star_schema",
            "constraint_audit", "damage_dim_fund", "read_table", "write_fresh_table",

@@ -1,11 +1,9 @@
 """Landed CSV files: parse file text into records and cells, catalogue and profile them.
 
-The landing table holds one row per file (path, text). Parsing stays JVM-side:
-records are matched with a possessive regular expression that keeps quoted
-line breaks inside a record, then each record is split into fields the same
-way, all inside the file's own row (``regexp_extract_all`` and higher-order
-array functions). Different files parse in parallel, and one unreadable file
-only changes its own status.
+The landing table holds one row per file (path, text). Files are split into
+records and fields in parallel, each in its own row; roles, shapes and cells are
+then array expressions on that row. One unreadable file only changes its own
+status.
 """
 
 from __future__ import annotations
@@ -14,15 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import na_to_null
-
-# A record: quoted runs (which may hold commas and line breaks), other text, a
-# stray quote, or a CR not followed by LF; it ends before LF or CRLF. Matched on
-# the text with one LF prepended, so every record is introduced by an LF.
-_RECORD = r'\n((?:"[^"]*+"|[^"\r\n]++|"|\r(?!\n))*+)\r?(?=\n|\z)'
-# A field: one or more quoted runs directly followed by a comma or the end, or
-# anything up to the next comma. Matched on the record with one comma prepended.
-_FIELD = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
-_QUOTED = r'^(?:"[^"]*")+$'
+from fundlake.sources.csv_text import split_files
 
 ROLE_NAMES = {
     "fund_master": ("fund_master", "fund master", "fundmaster"),
@@ -32,22 +22,6 @@ ROLE_NAMES = {
 UNREADABLE, EMPTY, OK = "unreadable", "empty", "ok"
 
 
-def _unquote(f: Column) -> Column:
-    inner = F.substring(f, 2, F.length(f) - 2)
-    return F.when(f.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-
-
-def split_records(text: Column) -> Column:
-    """Non-blank records of CSV text (a leading byte-order mark is ignored)."""
-    body = F.concat(F.lit("\n"), F.regexp_replace(text, "^\ufeff", ""))
-    return F.filter(F.regexp_extract_all(body, F.lit(_RECORD), 1), lambda r: r != "")
-
-
-def split_fields(record: Column) -> Column:
-    """Unquoted fields of one CSV record."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), _unquote)
-
-
 def dataset_name(path: Column) -> Column:
     """File name without folders and without the '.csv' suffix."""
     return F.regexp_replace(F.element_at(F.split(path, "/"), -1), r"\.csv$", "")
@@ -68,14 +42,14 @@ def parse_landed_files(landed: DataFrame) -> DataFrame:
     nulls to the header width, missing-value tokens as null), n_columns and
     n_records (null when unreadable).
 
-    The parse is produced by a one-row generator so that later filters on the
-    status are not pushed below it: the file text is parsed exactly once.
+    Each file is split by itself, so a file that breaks the format changes
+    nothing but its own row.
     """
-    records = F.transform(split_records(F.col("content")), split_fields)
-    parsed = landed.select(
+    texts = landed.select(
         "file_id", "path", dataset_name(F.col("path")).alias("dataset"),
-        F.coalesce(F.regexp_replace("content", r"(?U)\s+", "") == "", F.lit(True)).alias("_blank"),
-        F.inline(F.array(F.struct(records.alias("_recs")))))
+        F.coalesce(F.regexp_replace("content", r"(?U)\s+", "") == "", F.lit(True)).alias("_blank"), "content")
+    parsed = texts.mapInArrow(split_files, "file_id bigint, path string, dataset string, _blank boolean, "
+                              "_recs array<array<string>>")
     shaped = parsed.select(
         "file_id", "path", "dataset", "_blank", F.get(F.col("_recs"), 0).alias("_hdr"),
         F.size("_recs").alias("_n"),

@@ -1,11 +1,9 @@
 """NAV history payloads (one JSON document per fetch): validate, flatten, land.
 
-A payload is valid when its text is exactly one JSON object. Wrapping the text
-in ``[...]`` and parsing it as an array of maps checks that in one native
-parse: trailing text, a second object, truncation or an HTML page all fail.
-Per-payload answers (entry count, latest usable entry) are computed inside the
-payload's own row with array functions, so no shuffle is needed; only the
-per-fund choice across payloads groups rows, one row per payload.
+Bodies are read strictly, one payload at a time, so a bad one only changes its
+own status. Per-payload answers (entry count, latest usable entry) are computed
+inside the payload's own row with array functions; only the per-fund choice
+across payloads groups rows, one row per payload.
 """
 
 from __future__ import annotations
@@ -13,34 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.rules import clean_code, parse_date, parse_number
+from fundlake.functions.rules import parse_date, parse_number, strip_ws
+from fundlake.sources.nav_json import OK, read_payloads
 
-OK, MALFORMED, BAD_STRUCTURE, EMPTY = "ok", "malformed", "bad_structure", "empty"
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-_MAPS = "array<map<string,string>>"
-
-
-def _elements() -> Column:
-    return F.from_json(F.col("_doc")["data"], _MAPS, _STRICT_JSON)
+#: More different element keys than this mean that the elements are not NAV entries.
+MAX_KEYS = 1_000
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Every payload with ``status``, ``entries`` and, when ok, its parsed ``elements``."""
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _MAPS, _STRICT_JSON)
-    docs = payloads.withColumn("_w", wrapped).withColumn(
-        "_doc", F.when(F.size("_w") == 1, F.col("_w")[0]))
-    data_len = F.json_array_length(F.col("_doc")["data"])
-    has_keys = F.map_contains_key("_doc", "meta") & F.map_contains_key("_doc", "data")
-    status = (F.when(F.col("_doc").isNull(), F.lit(MALFORMED))
-              .when(~has_keys, F.lit(BAD_STRUCTURE))
-              .when(F.coalesce(data_len, F.lit(0)) == 0, F.lit(EMPTY))
-              .otherwise(F.lit(OK)))
-    out = docs.withColumn("status", status)
-    return out.select(
-        "fetch_id", "scheme_code", "fetched_at", "body", "status",
-        F.when(F.col("status") == OK, data_len).cast("long").alias("entries"),
-        F.when(F.col("status") == OK, _elements()).alias("elements"))
+    read = payloads.select("fetch_id", "scheme_code", "fetched_at", "body").mapInArrow(
+        read_payloads, "fetch_id bigint, scheme_code string, fetched_at timestamp_ntz, status string, "
+                       "elements array<map<string,string>>")
+    return read.select("fetch_id", "scheme_code", "fetched_at", "status",
+                       F.when(F.col("status") == OK, F.size("elements")).cast("long").alias("entries"), "elements")
 
 
 def nav_payload_validate(payloads: DataFrame) -> DataFrame:
@@ -49,12 +33,14 @@ def nav_payload_validate(payloads: DataFrame) -> DataFrame:
 
 
 def element_keys(valid: DataFrame) -> list[str]:
-    """Sorted union of element keys over all ok payloads (a short list of field names)."""
+    """Sorted union of element keys over all ok payloads: the columns of the flattened table."""
     keys = (valid.where(F.col("status") == OK)
             .select(F.explode(F.array_distinct(F.flatten(
                 F.transform("elements", lambda e: F.map_keys(e))))).alias("k"))
-            .distinct())
-    return sorted(r["k"] for r in keys.collect())
+            .distinct().limit(MAX_KEYS + 1).collect())
+    if len(keys) > MAX_KEYS:
+        raise ValueError(f"the payloads' elements have over {MAX_KEYS} different keys")
+    return sorted(r["k"] for r in keys)
 
 
 def nav_payload_flatten(payloads: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -63,7 +49,7 @@ def nav_payload_flatten(payloads: DataFrame, keys: list[str] | None = None) -> D
     valid = validate_payloads(payloads)
     keys = element_keys(valid) if keys is None else sorted(keys)
     rows = valid.where(F.col("status") == OK).select(
-        "fetch_id", clean_code("scheme_code").alias("amfi_code"),
+        "fetch_id", strip_ws("scheme_code").alias("amfi_code"),
         F.posexplode("elements").alias("position", "e"))
     return rows.select("fetch_id", "amfi_code", F.col("position").cast("long"),
                        *[F.col("e")[k].alias(k) for k in keys])
@@ -81,7 +67,7 @@ def payload_latest_entries(payloads: DataFrame) -> DataFrame:
     """Per fetch: code, fetch time, status, entries and its latest usable entry."""
     valid = validate_payloads(payloads)
     best = F.when(F.col("status") == OK, _best_entry(F.col("elements")))
-    return valid.select("fetch_id", "scheme_code", clean_code("scheme_code").alias("amfi_code"),
+    return valid.select("fetch_id", "scheme_code", strip_ws("scheme_code").alias("amfi_code"),
                         "fetched_at", "status", "entries", best.alias("best"))
 
 
@@ -120,11 +106,16 @@ def _payload_csv(elements: Column) -> Column:
 
 
 def latest_ok_payloads(payloads: DataFrame) -> DataFrame:
-    """Per trimmed scheme code, its ok payload with the greatest (fetched_at, fetch_id)."""
+    """Per trimmed scheme code, its ok payload with the greatest (fetched_at, fetch_id).
+
+    The choice moves only ids; bodies are read again for the chosen fetches.
+    """
     ok = validate_payloads(payloads).where(F.col("status") == OK)
-    best = F.max_by(F.struct("fetch_id", "body", "elements"), F.struct("fetched_at", "fetch_id"))
-    return (ok.groupBy(clean_code("scheme_code").alias("scheme_code")).agg(best.alias("p"))
-            .select("scheme_code", "p.fetch_id", "p.body", "p.elements"))
+    chosen = (ok.groupBy(strip_ws("scheme_code").alias("code"))
+              .agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")).select("fetch_id"))
+    bodies = payloads.join(chosen, "fetch_id", "left_semi")
+    return (validate_payloads(bodies).select("fetch_id", strip_ws("scheme_code").alias("scheme_code"), "elements")
+            .join(bodies.select("fetch_id", "body"), "fetch_id"))
 
 
 def land_payloads(payloads: DataFrame, target: str) -> None:

@@ -23,7 +23,7 @@ def test_cleaners_stay_in_the_jvm(spark, sf01):
 
 
 def test_keep_last_combines_before_shuffle(spark, sf01):
-    plan = _plan(nav.clean_kept_lines(read_raw(spark, sf01, "nav_history", spread=False)))
+    plan = _plan(nav.clean_kept_lines(read_raw(spark, sf01, "nav_history")))
     lines = plan.splitlines()
     shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(amfi_code" in line)
     below = "\n".join(lines[shuffle:])

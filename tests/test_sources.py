@@ -2,7 +2,12 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from fundlake.sources import landed, payloads
+from fundlake.sources.csv_text import split_csv
+from fundlake.sources.nav_json import read_payload
 from fundlake.schemas import RAW_SCHEMAS
 
 T0 = dt.datetime(2024, 1, 1)
@@ -91,3 +96,57 @@ def test_latest_by_date_then_fetch(spark):
     got = {r["amfi_code"]: (r["date"], r["nav"]) for r in payloads.latest_nav(_payloads(spark)).collect()}
     # Both fetches of 101 reach 03-01-2024; the later fetch wins the tie.
     assert got == {"101": (dt.date(2024, 1, 3), 13.0)}
+
+
+# Made-up file texts and their records.
+@pytest.mark.parametrize("text, records", [
+    ('\ufeffa,b\r\n1,"x ""y"", \n z"\n\n', [["a", "b"], ["1", 'x "y", \n z']]),
+    ('size,n\n5" pipe,1\n6" pipe,2', [["size", "n"], ['5" pipe', "1"], ['6" pipe', "2"]]),
+    ('a\n"never closed,1\n2', [["a"], ['"never closed', "1"], ["2"]]),
+    ('a,\n,\n""\n', [["a", ""], ["", ""], [""]]),
+    ("lone\rreturn\r\nx\r", [["lone\rreturn"], ["x"]]),
+    ("", []), ("\r\n\n", []),
+])
+def test_split_csv(text, records):
+    assert split_csv(text) == records
+
+
+def test_long_quoted_field_and_bad_neighbour(spark):
+    long = '"' + '""' * 100_000 + '"'
+    rows = [(1, "a.csv", T0, f"h\n{long}\n"), (2, "b.csv", T0, "h\n1,2\n"), (3, "c.csv", T0, "h\n1\n")]
+    files = spark.createDataFrame(rows, RAW_SCHEMAS["landed_files"])
+    assert {r.file_id: r.status for r in landed.csv_catalog(files).collect()} == {1: "ok", 2: "unreadable", 3: "ok"}
+    assert {r.file_id: len(r.value) for r in landed.csv_scan(files).collect()} == {1: 100_000, 3: 1}
+
+
+# Made-up payload bodies: status and elements.
+@pytest.mark.parametrize("body, expected", [
+    ('{"meta": {}, "data": [{"nav": 10.10}]} junk', ("malformed", None)),
+    ('{"meta": {}, "data": [1]} ] , [ {"a": 1}', ("malformed", None)),
+    ('{"meta": {}, "data": [{"nav": NaN}]}', ("malformed", None)),
+    ("[{}]", ("malformed", None)), (None, ("malformed", None)), ('{"meta": {}, "data": [', ("malformed", None)),
+    ('{"meta": null, "data": "[1,2]"}', ("empty", None)), ('{"meta": null, "data": null}', ("empty", None)),
+    ('{"data": [1]}', ("bad_structure", None)),
+    (' {"meta": 1, "data": [{"nav": 10.10, "x": null, "y": true, "z": ""}, 5, {"o": [1.0, {"k": "v"}]}]}\n',
+     ("ok", [{"nav": "10.10", "x": None, "y": "true", "z": ""}, {}, {"o": '[1.0,{"k":"v"}]'}])),
+])
+def test_read_payload(body, expected):
+    assert read_payload(body) == expected
+
+
+def test_every_element_is_a_row_and_a_blank_code_stays_blank(spark):
+    rows = [(1, " ", T0, '{"meta": {}, "data": [3, {"nav": 1.50}]}')]
+    flat = payloads.nav_payload_flatten(spark.createDataFrame(rows, RAW_SCHEMAS["nav_payloads"]))
+    assert sorted(tuple(r) for r in flat.collect()) == [(1, "", 0, None), (1, "", 1, "1.50")]
+
+
+def test_landing_replaces_only_this_runs_schemes(spark, tmp_dir):
+    payloads.land_payloads(_payloads(spark), tmp_dir)
+    other = spark.createDataFrame([(9, "909", T0, '{"meta": {}, "data": [{"nav": "a,b", "date": "d"}]}')],
+                                  RAW_SCHEMAS["nav_payloads"])
+    payloads.land_payloads(other, tmp_dir)
+    files = {(r.scheme_code, r.artifact): r.lines for r in spark.read.text(tmp_dir).groupBy("scheme_code", "artifact")
+             .agg(F.collect_list("value").alias("lines")).collect()}
+    assert set(files) == {(c, a) for c in (101, 909) for a in ("payload.json", "history.csv")}
+    assert files[101, "payload.json"] == [PAYLOADS[5][2]]
+    assert files[909, "history.csv"] == ["date,nav", 'd,"a,b"']
