@@ -26,7 +26,7 @@ FEATURES = ("avg_return_1y", "avg_return_3y", "volatility", "max_drawdown")
 
 def fund_features(raw_nav: DataFrame, clean_perf: DataFrame) -> DataFrame:
     """One row per fund with the four profile features (nulls where unknown)."""
-    kept = clean_kept_lines(raw_nav, extras=False)
+    kept = clean_kept_lines(raw_nav, extras=())
     vol = (daily_returns_from_kept(kept).groupBy("amfi_code")
            .agg((F.stddev_samp("daily_return") * F.sqrt(F.lit(365.0))).alias("volatility")))
     dd = max_drawdown(kept).select("amfi_code", "max_drawdown")

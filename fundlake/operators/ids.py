@@ -37,16 +37,6 @@ def with_row_ids(df: DataFrame, id_col: str, order_by: Sequence[str] | None = No
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_p0",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = tagged.join(F.broadcast(offsets), "_pid")
+    out = tagged.join(offsets, "_pid")
     new_id = (F.col("_off") + F.col("_pos") - F.col("_p0") + 1).cast("long")
     return out.select(new_id.alias(id_col), *df.columns)
-
-
-def dense_dimension_ids(dim: DataFrame, id_col: str, order_by: str) -> DataFrame:
-    """Number the rows of a dimension 1..N in ``order_by`` order.
-
-    A dimension has one row per business key (a fund code), so its size is
-    the number of keys rather than the data volume; one ordered window suffices.
-    """
-    w = Window.orderBy(F.col(order_by).asc())
-    return dim.select(F.row_number().over(w).cast("long").alias(id_col), *dim.columns)

@@ -16,6 +16,8 @@ Plan shape of :func:`clean_nav_history` (two shuffles, no Python):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def coerce_numeric(raw: DataFrame) -> DataFrame:
     return raw.select(*_LINE, "nav").distinct().withColumn("nav_value", parse_number("nav"))
 
 
-def nav_lines(raw: DataFrame, extras: bool = True) -> DataFrame:
+def nav_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
     """Every raw line (copies included) with normalised code, date and NAV and a
     reject reason: the first of missing_code, bad_date, bad_nav that applies."""
     code, date, nav = clean_code("amfi_code"), parse_date("nav_date"), parse_number("nav")
@@ -57,24 +59,23 @@ def nav_lines(raw: DataFrame, extras: bool = True) -> DataFrame:
               .when(date.isNull(), F.lit(BAD_DATE))
               .when(F.coalesce(nav <= 0, F.lit(True)), F.lit(BAD_NAV)))
     cols = [*_LINE, code.alias("amfi_code"), date.alias("date"), nav.alias("nav")]
-    if extras:
-        cols += list(NAV_EXTRAS)
+    cols += extras
     return raw.select(*cols, reason.alias("reason"))
 
 
-def valid_nav_lines(raw: DataFrame, extras: bool = True) -> DataFrame:
+def valid_nav_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
     """Lines with a code, a real date and a positive NAV; copies are not removed here."""
     return keep_rows(nav_lines(raw, extras), F.col("reason").isNull()).drop("reason")
 
 
 def drop_invalid_rows(raw: DataFrame) -> DataFrame:
     """Distinct valid NAV lines: (file_id, line_no, amfi_code, date, nav)."""
-    return valid_nav_lines(raw, extras=False).distinct()
+    return valid_nav_lines(raw, extras=()).distinct()
 
 
 def nav_rejects(raw: DataFrame) -> DataFrame:
     """Quarantine: distinct NAV lines that fail a rule, with the first failing reason."""
-    lines = nav_lines(raw, extras=False).select(*_LINE, "reason")
+    lines = nav_lines(raw, extras=()).select(*_LINE, "reason")
     return keep_rows(lines, F.col("reason").isNotNull()).distinct()
 
 
@@ -118,10 +119,9 @@ def forward_fill(dense: DataFrame, value: str = "nav") -> DataFrame:
     return dense.select("amfi_code", "date", F.last(value, ignorenulls=True).over(w).alias(value))
 
 
-def clean_kept_lines(raw: DataFrame, extras: bool = True) -> DataFrame:
+def clean_kept_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
     """Valid lines reduced to the last line per fund and day, with line ids (and the
-    extra columns when ``extras``). Jobs that need only code, date and NAV pass
-    ``extras=False``: the kept struct cannot be pruned after the aggregate, so
+    named ``extras``). Jobs name only those that they need: the kept struct cannot be pruned after the aggregate, so
     leaving the extras out keeps them out of the scan and the shuffle."""
     return dedupe_keep_last(valid_nav_lines(raw, extras=extras))
 
@@ -130,20 +130,21 @@ def densify_kept(kept: DataFrame, with_observed: bool = False) -> DataFrame:
     """Fill and forward-fill kept rows in one pass: every day of a fund's range,
     NAV carried from the latest observed day, extras only on observed days."""
     filled = _fill_days(kept)
-    extras = [F.when(F.col("observed"), F.col(c)).alias(c) for c in NAV_EXTRAS]
+    extras = [F.when(F.col("observed"), F.col(c)).alias(c) for c in kept.columns if c in NAV_EXTRAS]
     cols = ["amfi_code", "date", "nav", *extras]
     if with_observed:
         cols.append("observed")
     return filled.select(*cols)
 
 
-def clean_nav_history(raw: DataFrame, with_observed: bool = False) -> DataFrame:
+def clean_nav_history(raw: DataFrame, with_observed: bool = False,
+                      extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
     """Full NAV cleaner: valid lines, last line per fund-day, every calendar day
     filled and NAV carried forward, extra columns kept on observed days.
 
     An input without valid lines gives an empty table of the same schema.
     """
-    return densify_kept(clean_kept_lines(raw), with_observed=with_observed)
+    return densify_kept(clean_kept_lines(raw, extras), with_observed=with_observed)
 
 
 def nav_duplicate_conflicts(raw: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def nav_duplicate_conflicts(raw: DataFrame) -> DataFrame:
     to one row per (fund, day, value) with its count and last line, and only those
     rows meet per fund-day.
     """
-    lines = valid_nav_lines(raw, extras=False).dropDuplicates(["file_id", "line_no"])
+    lines = valid_nav_lines(raw, extras=()).dropDuplicates(["file_id", "line_no"])
     values = lines.groupBy("amfi_code", "date", "nav").agg(
         F.count(F.lit(1)).alias("_n"), F.max(_line_order()).alias("_last"))
     return (values.groupBy("amfi_code", "date")
@@ -172,7 +173,7 @@ def nav_gap_summary(raw: DataFrame) -> DataFrame:
     Computed on the kept rows only (one per observed day); the gap after a kept
     row is the number of days until the next one minus one.
     """
-    kept = _with_next_date(clean_kept_lines(raw, extras=False).select("amfi_code", "date"))
+    kept = _with_next_date(clean_kept_lines(raw, extras=()).select("amfi_code", "date"))
     gap = F.coalesce(F.datediff("_next", "date") - 1, F.lit(0))
     per_fund = kept.groupBy("amfi_code").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
@@ -186,7 +187,7 @@ def nav_gap_summary(raw: DataFrame) -> DataFrame:
 
 def latest_kept_nav(raw: DataFrame) -> DataFrame:
     """Each fund's NAV on its last cleaned date (always an observed day) and that date."""
-    valid = valid_nav_lines(raw, extras=False)
+    valid = valid_nav_lines(raw, extras=())
     return valid.groupBy("amfi_code").agg(
         F.max_by(F.struct("date", "nav"), F.struct("date", "file_id", "line_no")).alias("l")
     ).select("amfi_code", F.col("l.date").alias("date"), F.col("l.nav").alias("nav"))

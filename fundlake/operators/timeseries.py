@@ -38,7 +38,7 @@ def daily_returns_from_kept(kept: DataFrame) -> DataFrame:
 
 def fund_daily_returns(raw_nav: DataFrame) -> DataFrame:
     """Daily NAV returns from the raw NAV history (cleaned and gap-filled)."""
-    return daily_returns_from_kept(clean_kept_lines(raw_nav, extras=False))
+    return daily_returns_from_kept(clean_kept_lines(raw_nav, extras=()))
 
 
 def rolling_volatility(returns: DataFrame, days: int = 30) -> DataFrame:
@@ -79,4 +79,4 @@ def max_drawdown(kept: DataFrame) -> DataFrame:
 
 
 def max_drawdown_by_fund(raw_nav: DataFrame) -> DataFrame:
-    return max_drawdown(clean_kept_lines(raw_nav, extras=False))
+    return max_drawdown(clean_kept_lines(raw_nav, extras=()))

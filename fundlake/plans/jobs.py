@@ -300,8 +300,10 @@ def build_star_schema(spark, raw_dir):
 
 
 def constraint_audit(spark, raw_dir):
-    """Audit of a warehouse copy whose dim_fund was deliberately damaged."""
-    tables = warehouse.star_frames(_inputs(spark, raw_dir), with_ids=True)
+    """Stores the warehouse in a fresh work folder and audits it with a deliberately damaged dim_fund."""
+    root = fresh_work_dir(spark, "warehouse")
+    warehouse.build_star_schema(spark, read_fund_tables(spark, raw_dir), root)
+    tables = {name: warehouse.read_table(spark, root, name) for name in warehouse.WAREHOUSE_SCHEMAS}
     tables["dim_fund"] = warehouse.damage_dim_fund(tables["dim_fund"])
     return warehouse.constraint_audit(tables)
 
@@ -345,7 +347,7 @@ category_return_summary = _report(reports.category_return_summary)
 def approx_nav_quantiles_by_category(spark, raw_dir):
     t = warehouse.report_tables(spark, raw_dir)
     rets = timeseries.fund_daily_returns(_nav(spark, raw_dir))
-    joined = rets.join(t["dim_fund"].select("amfi_code", "category"), "amfi_code")
+    joined = rets.join(t["dim_fund"].select("amfi_code", "category"), "amfi_code", "left")
     q = F.percentile_approx("daily_return", [0.05, 0.5, 0.95], 10000)
     return joined.groupBy("category").agg(q.alias("q")).select(
         "category", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))

@@ -8,44 +8,50 @@ export. The six tables are first created with their declared schemas when absent
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import nav, performance, transactions
 from fundlake.plans import warehouse
+from fundlake.session import checkpoint_root, is_missing
 from fundlake.sources.raw import read_raw
 
 
 def raw_table_exists(spark: SparkSession, raw_dir: str, name: str) -> bool:
     try:
-        read_raw(spark, raw_dir, name).schema
+        read_raw(spark, raw_dir, name)
         return True
-    except Exception:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return False
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace a cleaned-dataset export with ``df`` as header CSV."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def clean_load_warehouse(spark: SparkSession, raw_dir: str, export_dir: str,
                          warehouse_root: str) -> DataFrame:
     """Run the three cleaners, export them, load their facts; return row counts."""
+    checkpoint_root(spark)
     warehouse.create_tables_if_absent(spark, warehouse_root)
     counts = []
     if raw_table_exists(spark, raw_dir, "nav_history"):
-        # Cleaned once: the export and the fact both read the checkpoint.
+        # Each dataset is cleaned once: its export and its fact both read the checkpoint.
         clean = nav.clean_nav_history(read_raw(spark, raw_dir, "nav_history")).checkpoint(eager=True)
         export_csv(clean.orderBy("amfi_code", "date"), f"{export_dir}/nav_history_cleaned")
         counts.append(("fact_nav", _load(warehouse.fact_nav(clean), warehouse_root, "fact_nav")))
     if raw_table_exists(spark, raw_dir, "investor_transactions"):
-        clean = transactions.clean_transactions(read_raw(spark, raw_dir, "investor_transactions"))
+        clean = transactions.clean_transactions(read_raw(spark, raw_dir, "investor_transactions")).checkpoint()
         export_csv(transactions.export_order(clean), f"{export_dir}/investor_transactions_cleaned")
         counts.append(("fact_transactions",
                        _load(warehouse.fact_transactions(clean), warehouse_root, "fact_transactions")))
     if raw_table_exists(spark, raw_dir, "scheme_performance"):
-        clean = performance.clean_performance(read_raw(spark, raw_dir, "scheme_performance"))
+        clean = performance.clean_performance(read_raw(spark, raw_dir, "scheme_performance")).checkpoint()
         export_csv(clean, f"{export_dir}/scheme_performance_cleaned")
         counts.append(("fact_performance",
                        _load(warehouse.fact_performance(clean), warehouse_root, "fact_performance")))

@@ -28,7 +28,7 @@ def payload_history_reconcile(payloads: DataFrame, raw_nav: DataFrame,
                        parse_number(F.col("e")["nav"]).alias("payload_nav"))
                .where(F.col("date").isNotNull() & (F.col("payload_nav") > 0)))
     firsts = entries.groupBy("amfi_code", "date").agg(F.min_by("payload_nav", "pos").alias("payload_nav"))
-    history = clean_nav_history(raw_nav).select("amfi_code", "date", F.col("nav").alias("history_nav"))
+    history = clean_nav_history(raw_nav, extras=()).select("amfi_code", "date", F.col("nav").alias("history_nav"))
     joined = firsts.join(history, ["amfi_code", "date"], "left")
     status = (F.when(F.col("history_nav").isNull(), F.lit("missing_in_history"))
               .when(F.abs(F.col("payload_nav") - F.col("history_nav")) > tolerance, F.lit("value_mismatch")))

@@ -1,12 +1,11 @@
 """Reports over the star schema.
 
 Each report takes the warehouse tables (a dict of DataFrames, stored or built
-in-session) and returns a DataFrame. Dimension joins are plain equi-joins:
-``dim_date`` is bounded by the calendar span and ``dim_fund`` by the number of
-codes, so adaptive execution broadcasts them from runtime sizes and falls back
-to a shuffle join if either ever grows large. Aggregates run with map-side
-partial aggregation, so hot funds and states are combined before the shuffle.
-Sorts carry the grouping keys as a final tie-break.
+in-session) and returns a DataFrame. Year and month come from the date key, and
+only reports that show fund attributes join ``dim_fund``, which adaptive execution
+broadcasts if it is small. Aggregates run with map-side partial aggregation, so
+hot funds and states are combined before the shuffle. Sorts carry the grouping
+keys as a final tie-break.
 """
 
 from __future__ import annotations
@@ -19,13 +18,21 @@ from fundlake.functions.rules import PURCHASE_LABELS
 Tables = dict[str, DataFrame]
 
 
-def _with_calendar(fact: DataFrame, t: Tables) -> DataFrame:
-    return fact.join(t["dim_date"].select("date_id", "year", "month"), "date_id")
+def _with_calendar(fact: DataFrame) -> DataFrame:
+    """Rows with a date, and its year and month, which a date key (yyyymmdd) holds itself."""
+    key = F.col("date_id")
+    return (fact.where(key.isNotNull()).withColumn("year", F.floor(key / 10000).cast("int"))
+            .withColumn("month", F.floor(key / 100 % 100).cast("int")))
+
+
+def _with_fund(fact: DataFrame, t: Tables, *attributes: str) -> DataFrame:
+    """Rows with a code, and the fund's attributes; every code of a fact is a fund."""
+    return fact.where(F.col("amfi_code").isNotNull()).join(
+        t["dim_fund"].select("amfi_code", *attributes), "amfi_code", "left")
 
 
 def _nav_by_fund_month(t: Tables) -> DataFrame:
-    nav = _with_calendar(t["fact_nav"].select("amfi_code", "date_id", "nav"), t)
-    return nav.join(t["dim_fund"].select("amfi_code"), "amfi_code")
+    return _with_calendar(t["fact_nav"].select("amfi_code", "date_id", "nav")).where(F.col("amfi_code").isNotNull())
 
 
 def top_funds_by_peak_aum(t: Tables, n: int = 5) -> DataFrame:
@@ -62,7 +69,7 @@ def monthly_nav_volatility(t: Tables, n: int = 20) -> DataFrame:
 
 def yearly_sip_total(t: Tables) -> DataFrame:
     """SIP amount per year with any transaction; a year without SIPs gives 0."""
-    tx = _with_calendar(t["fact_transactions"].select("date_id", "transaction_type", "amount"), t)
+    tx = _with_calendar(t["fact_transactions"].select("date_id", "transaction_type", "amount"))
     sip = F.when(F.col("transaction_type") == "SIP", F.col("amount")).otherwise(F.lit(0.0))
     return tx.groupBy("year").agg(F.sum(sip).alias("total_sip")).orderBy("year")
 
@@ -95,14 +102,14 @@ def transactions_by_kyc_status(t: Tables) -> DataFrame:
 def monthly_redemptions(t: Tables) -> DataFrame:
     """Redemption amount per calendar month; months without redemptions are absent."""
     red = t["fact_transactions"].where(F.col("transaction_type") == "REDEMPTION")
-    return (_with_calendar(red.select("date_id", "amount"), t).groupBy("year", "month")
+    return (_with_calendar(red.select("date_id", "amount")).groupBy("year", "month")
             .agg(F.sum("amount").alias("redemption_total")).orderBy("year", "month"))
 
 
 def monthly_net_flows_by_fund(t: Tables) -> DataFrame:
     """Inflows (SIP, LUMPSUM), outflows (REDEMPTION), net flow and count per fund-month."""
     tx = _with_calendar(
-        t["fact_transactions"].select("amfi_code", "date_id", "transaction_type", "amount"), t)
+        t["fact_transactions"].select("amfi_code", "date_id", "transaction_type", "amount"))
     ty = F.col("transaction_type")
     inflow = F.sum(F.when(ty.isin(*PURCHASE_LABELS), F.col("amount")).otherwise(0.0))
     outflow = F.sum(F.when(ty == "REDEMPTION", F.col("amount")).otherwise(0.0))
@@ -130,7 +137,7 @@ def top_funds_by_1y_return(t: Tables, n: int = 10) -> DataFrame:
 def expense_by_fund_house(t: Tables) -> DataFrame:
     """Mean ratio per fund house over joined performance rows, lowest first, nulls first."""
     perf = t["fact_performance"].select("amfi_code", "expense_ratio")
-    joined = perf.join(t["dim_fund"].select("amfi_code", "fund_house"), "amfi_code")
+    joined = _with_fund(perf, t, "fund_house")
     return (joined.groupBy("fund_house").agg(F.avg("expense_ratio").alias("avg_expense_ratio"))
             .orderBy(F.asc_nulls_first("avg_expense_ratio"), F.asc_nulls_last("fund_house")))
 
@@ -148,8 +155,7 @@ def category_return_summary(t: Tables) -> DataFrame:
     Two-level aggregation: sums and counts per fund first (so the distinct fund
     count needs no separate distinct aggregate), then per category pair.
     """
-    perf = t["fact_performance"].join(
-        t["dim_fund"].select("amfi_code", "category", "subcategory"), "amfi_code")
+    perf = _with_fund(t["fact_performance"], t, "category", "subcategory")
     per_fund = perf.groupBy("category", "subcategory", "amfi_code").agg(
         F.sum("return_1y").alias("s1"), F.count("return_1y").alias("n1"),
         F.sum("return_3y").alias("s3"), F.count("return_3y").alias("n3"),

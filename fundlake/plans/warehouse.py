@@ -10,8 +10,8 @@ facts, so a report can join them without recomputing the NAV cleaning:
 * ``dim_fund`` has one row per code seen in the master or any fact, with the
   master attributes of the last line in file order and the latest ratio and AUM.
 
-``build_star_schema`` writes each table to a fresh location, then points the
-table's ``_current`` marker at it and registers it for SQL.
+``build_star_schema`` writes each table to a fresh location, then lists that load
+as the table's newest and registers it for SQL.
 """
 
 from __future__ import annotations
@@ -19,17 +19,20 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import clean_code, date_key
-from fundlake.operators.ids import dense_dimension_ids, with_row_ids
+from fundlake.operators.ids import with_row_ids
 from fundlake.operators.nav import clean_nav_history, valid_nav_lines
 from fundlake.operators.performance import clean_performance
 from fundlake.operators.transactions import clean_transactions
 from fundlake.schemas import (FACT_TABLES, MASTER_ATTRIBUTES, RETURN_COLUMNS, TABLE_IDS,
                               WAREHOUSE_SCHEMAS)
+from fundlake.session import checkpoint_root, is_missing
 from fundlake.sources.raw import read_fund_tables
 
 # ---------------------------------------------------------------- facts
@@ -104,6 +107,14 @@ def dim_date(dates: DataFrame) -> DataFrame:
         F.date_format(d, "EEEE").alias("weekday_name"), F.weekofyear(d).alias("week_of_year"))
 
 
+def fund_attributes(master: DataFrame) -> DataFrame:
+    """Attributes of each code in the master, from its line last in file order."""
+    m = master.select("file_id", "line_no", clean_code("amfi_code").alias("amfi_code"),
+                      *MASTER_ATTRIBUTES).where(F.col("amfi_code").isNotNull())
+    return (m.groupBy("amfi_code").agg(F.max_by(F.struct(*MASTER_ATTRIBUTES), F.struct("file_id", "line_no")).alias("a"))
+            .select("amfi_code", "a.*"))
+
+
 def dim_fund(master: DataFrame, clean_perf: DataFrame, fact_codes: DataFrame) -> DataFrame:
     """One row per code from the master or any fact.
 
@@ -112,21 +123,17 @@ def dim_fund(master: DataFrame, clean_perf: DataFrame, fact_codes: DataFrame) ->
     among rows where that value and the date are present. ``fund_id`` numbers
     codes 1..N in ascending (binary) code order.
     """
-    m = master.select("file_id", "line_no", clean_code("amfi_code").alias("amfi_code"),
-                      *MASTER_ATTRIBUTES).where(F.col("amfi_code").isNotNull())
-    attrs = m.groupBy("amfi_code").agg(
-        F.max_by(F.struct(*MASTER_ATTRIBUTES), F.struct("file_id", "line_no")).alias("a"))
+    attrs = fund_attributes(master)
     order = F.struct("date", "file_id", "line_no")
     dated = clean_perf.where(F.col("amfi_code").isNotNull() & F.col("date").isNotNull())
     latest = dated.groupBy("amfi_code").agg(
         F.max_by("expense_ratio", F.when(F.col("expense_ratio").isNotNull(), order)).alias("expense_ratio"),
         F.max_by("aum", F.when(F.col("aum").isNotNull(), order)).alias("aum"))
-    codes = m.select("amfi_code").union(fact_codes.select("amfi_code")).where(
+    codes = attrs.select("amfi_code").union(fact_codes.select("amfi_code")).where(
         F.col("amfi_code").isNotNull()).distinct()
     dim = (codes.join(attrs, "amfi_code", "left").join(latest, "amfi_code", "left")
-           .select("amfi_code", *[F.col(f"a.{c}").alias(c) for c in MASTER_ATTRIBUTES],
-                   "expense_ratio", "aum"))
-    return dense_dimension_ids(dim, "fund_id", "amfi_code")
+           .select("amfi_code", *MASTER_ATTRIBUTES, "expense_ratio", "aum"))
+    return with_row_ids(dim, "fund_id", order_by=["amfi_code"])
 
 
 # ---------------------------------------------------------------- assembled
@@ -144,10 +151,10 @@ class StarInputs:
     @classmethod
     def from_raw(cls, raw: dict[str, DataFrame]) -> "StarInputs":
         nav_raw = raw["nav_history"]
-        return cls(master=raw["fund_master"], clean_nav=clean_nav_history(nav_raw),
+        return cls(master=raw["fund_master"], clean_nav=clean_nav_history(nav_raw, extras=("source",)),
                    clean_tx=clean_transactions(raw["investor_transactions"]),
                    clean_perf=clean_performance(raw["scheme_performance"]),
-                   nav_valid=valid_nav_lines(nav_raw, extras=False))
+                   nav_valid=valid_nav_lines(nav_raw, extras=()))
 
     def fact_dates(self) -> DataFrame:
         """All fact dates, from the cheapest source of each."""
@@ -162,23 +169,24 @@ class StarInputs:
                 .union(self.clean_perf.select("amfi_code")))
 
 
-def star_frames(inputs: StarInputs, with_ids: bool = True) -> dict[str, DataFrame]:
-    """The six warehouse tables as DataFrames (lazy; nothing is written)."""
+def report_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """What reports read of the warehouse, built in-session from the raw tables.
+
+    Facts have no ids, and ``dim_fund`` only the master's attributes, so a report
+    scans nothing but the tables whose figures it shows.
+    """
+    raw = read_fund_tables(spark, raw_dir)
+    performance = clean_performance(raw["scheme_performance"])
+    nav = clean_nav_history(raw["nav_history"], extras=())
     return {
-        "dim_date": dim_date(inputs.fact_dates()),
-        "dim_fund": dim_fund(inputs.master, inputs.clean_perf, inputs.fact_codes()),
-        "fact_nav": fact_nav(inputs.clean_nav, with_ids),
-        "fact_transactions": fact_transactions(inputs.clean_tx, with_ids),
-        "fact_performance": fact_performance(inputs.clean_perf, with_ids),
-        "fact_aum": fact_aum(inputs.clean_perf, with_ids),
+        "dim_fund": fund_attributes(raw["fund_master"]),
+        "fact_nav": nav.select("amfi_code", date_key("date").alias("date_id"), "nav"),
+        "fact_transactions": fact_transactions(clean_transactions(raw["investor_transactions"]), with_ids=False),
+        "fact_performance": fact_performance(performance, with_ids=False),
+        "fact_aum": fact_aum(performance, with_ids=False),
     }
 
 
-def report_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """Warehouse tables for reports, built in-session from the raw tables without ids."""
-    return star_frames(StarInputs.from_raw(read_fund_tables(spark, raw_dir)), with_ids=False)
-
-
 # ---------------------------------------------------------------- storage
 
 
@@ -188,28 +196,30 @@ def conform_to_schema(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_fresh_table(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` to a new load folder of table ``name`` and point ``_current`` at it.
+    """Write ``df`` to a new load folder of table ``name``, then list the load as the newest.
 
-    The old load stays readable until the pointer moves, so a failed write never
-    leaves a half-replaced table.
+    Loads are only ever added to the list, so a write that fails at any point
+    leaves the table as it was.
     """
     spark = df.sparkSession
-    load = f"load-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    load = f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{name}/{load}"
     df.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("overwrite").text(
-        f"{root.rstrip('/')}/{name}/_current")
+    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").text(
+        f"{root.rstrip('/')}/{name}/_loads")
     return path
 
 
 def current_table_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Location of the current load of ``name``, or None when the table was never created."""
-    pointer = f"{root.rstrip('/')}/{name}/_current"
+    """Location of the newest load of ``name``, or None when the table was never created."""
     try:
-        rows = spark.read.text(pointer).collect()
-    except Exception:
+        loads = spark.read.text(f"{root.rstrip('/')}/{name}/_loads")
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
-    return f"{root.rstrip('/')}/{name}/{rows[0][0]}" if rows else None
+    newest = loads.agg(F.max("value")).first()[0]
+    return f"{root.rstrip('/')}/{name}/{newest}" if newest else None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -240,14 +250,24 @@ def _counted_write(df: DataFrame, root: str, name: str) -> int:
 def build_star_schema(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
     """Build all six tables, write each to a fresh load, register each as a view.
 
-    Returns one row per table with its row count (counted during the write).
+    Facts are written first; the dimensions take their dates and codes from the
+    stored facts, so nothing is cleaned twice for them. Returns one row per
+    table with its row count (counted during the write).
     """
-    inputs = StarInputs.from_raw(raw)
-    frames = star_frames(inputs, with_ids=True)
-    counts = []
-    for name in ("fact_nav", "fact_transactions", "fact_performance", "fact_aum",
-                 "dim_date", "dim_fund"):
-        counts.append((name, _counted_write(conform_to_schema(frames[name], name), root, name)))
+    checkpoint_root(spark)
+    performance = clean_performance(raw["scheme_performance"])
+    facts = {
+        "fact_nav": fact_nav(clean_nav_history(raw["nav_history"], extras=("source",)).checkpoint()),
+        "fact_transactions": fact_transactions(clean_transactions(raw["investor_transactions"])),
+        "fact_performance": fact_performance(performance),
+        "fact_aum": fact_aum(performance),
+    }
+    counts = [(name, _counted_write(conform_to_schema(df, name), root, name)) for name, df in facts.items()]
+    stored = [read_table(spark, root, name).select("amfi_code", "date_id") for name in facts]
+    keys = reduce(DataFrame.unionByName, stored)
+    dates = keys.select(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("date"))
+    dimensions = {"dim_date": dim_date(dates), "dim_fund": dim_fund(raw["fund_master"], performance, keys)}
+    counts += [(name, _counted_write(conform_to_schema(df, name), root, name)) for name, df in dimensions.items()]
     for name in WAREHOUSE_SCHEMAS:
         read_table(spark, root, name).createOrReplaceTempView(name)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -258,37 +278,27 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
     unique: rows minus distinct non-null values; not_null: rows with null;
     foreign_key: rows whose non-null value is absent from the dimension key.
+    Meant for stored tables: the rules on one table's own columns share one scan.
     """
-    rows: list[DataFrame] = []
-
-    def unique(name: str, col: str) -> DataFrame:
-        t = tables[name]
-        return t.agg((F.count(F.lit(1)) - F.count_distinct(col)).alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit(f"unique:{col}").alias("rule"), "violations")
-
-    def not_null(name: str, col: str) -> DataFrame:
-        return tables[name].agg(F.count_if(F.col(col).isNull()).alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit(f"not_null:{col}").alias("rule"), "violations")
-
-    def foreign_key(name: str, col: str, dim: str) -> DataFrame:
-        keys = tables[dim].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        orphans = tables[name].select(col).where(F.col(col).isNotNull()).join(
-            keys, F.col(col) == F.col("_k"), "left_anti")
-        return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"), "violations")
-
-    rows += [unique("dim_fund", "fund_id"), unique("dim_fund", "amfi_code"),
-             not_null("dim_fund", "amfi_code"), unique("dim_date", "date_id"),
-             unique("dim_date", "date"), not_null("dim_date", "date")]
-    for fact in FACT_TABLES:
-        rows.append(unique(fact, TABLE_IDS[fact]))
-        rows.append(foreign_key(fact, "amfi_code", "dim_fund"))
-        rows.append(foreign_key(fact, "date_id", "dim_date"))
-    rows += [not_null("fact_nav", "amfi_code"), not_null("fact_nav", "date_id")]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("table_name", "rule", F.col("violations").cast("long"))
+    own = {"dim_fund": (("fund_id", "amfi_code"), ("amfi_code",)), "dim_date": (("date_id", "date"), ("date",)),
+           **{fact: ((TABLE_IDS[fact],), ()) for fact in FACT_TABLES}}
+    own["fact_nav"] = (own["fact_nav"][0], ("amfi_code", "date_id"))
+    found = []
+    for name, (unique, not_null) in own.items():
+        counts = [*[(f"unique:{c}", F.count(F.lit(1)) - F.count_distinct(c)) for c in unique],
+                  *[(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in not_null]]
+        one = tables[name].agg(*[n.alias(f"v{i}") for i, (_, n) in enumerate(counts)])
+        found.append(one.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(f"v{i}").alias("violations"))
+            for i, (rule, _) in enumerate(counts)]))))
+    for name in FACT_TABLES:
+        for col, dim in (("amfi_code", "dim_fund"), ("date_id", "dim_date")):
+            # Values are counted first, so a common one is looked up once.
+            values = tables[name].where(F.col(col).isNotNull()).groupBy(col).count()
+            orphans = values.join(tables[dim].select(col).distinct(), col, "left_anti")
+            found.append(orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations")).select(
+                F.lit(name).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"), "violations"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def damage_dim_fund(dim: DataFrame) -> DataFrame:
@@ -300,6 +310,6 @@ def damage_dim_fund(dim: DataFrame) -> DataFrame:
 
 
 __all__ = ["fact_nav", "fact_transactions", "fact_performance", "fact_aum", "dim_date",
-           "dim_fund", "StarInputs", "star_frames", "report_tables", "build_star_schema",
+           "dim_fund", "StarInputs", "report_tables", "build_star_schema",
            "constraint_audit", "damage_dim_fund", "read_table", "write_fresh_table",
            "create_tables_if_absent", "current_table_path"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -58,3 +59,8 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root (not created yet)."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/fundlake-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because nothing is at its path, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"

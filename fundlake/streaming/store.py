@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fundlake.session import is_missing
+
 BATCH = "batch_id"
 
 
@@ -31,18 +33,22 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     full = StructType([*schema.fields, StructField(BATCH, LongType(), True)])
     try:
         return spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return spark.createDataFrame([], full)
 
 
 def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Greatest batch id written under ``root`` (below ``before`` when given).
 
-    Reads only partition values (a listing), never rows.
+    Rows are scanned, but only their batch id, which is in the folder names.
     """
     try:
         ids = spark.read.parquet(root).select(BATCH).distinct()
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
     if before is not None:
         ids = ids.where(F.col(BATCH) < before)
