@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import PURCHASE_LABELS
+from fundlake.session import checkpoint_root
 
 _TYPED = ("SIP", "LUMPSUM", "REDEMPTION")
 
@@ -48,54 +49,56 @@ def investor_holdings(clean_tx: DataFrame, latest_nav: DataFrame) -> DataFrame:
 XIRR_LOW, XIRR_HIGH = -0.99, 10.0
 
 
-def _rate_grid(low: float, high: float) -> np.ndarray:
-    """Candidate rates: even steps in log(1 + r) over the range, denser near 0."""
-    u = np.expm1(np.linspace(np.log1p(low), np.log1p(high), 300))
-    g = np.unique(np.concatenate([u, np.linspace(-0.3, 0.6, 181), [0.0]]))
-    return g[(g > low) & (g < high)]
+# Even steps in log(1 + r), finer around 0 where most rates lie; both ends of the range included.
+_GRID = np.unique(np.concatenate([np.linspace(np.log1p(XIRR_LOW), np.log1p(XIRR_HIGH), 300),
+                                  np.log1p(np.linspace(-0.3, 0.6, 181))]))
 
 
-_GRID = _rate_grid(XIRR_LOW, XIRR_HIGH)
+def _halve(value, low: float, high: float) -> float:
+    """Where ``value`` changes sign between two points at which its signs differ."""
+    falling = value(low) > 0
+    for _ in range(100):
+        middle = 0.5 * (low + high)
+        if (value(middle) > 0) == falling:
+            low = middle
+        else:
+            high = middle
+    return 0.5 * (low + high)
 
 
-def solve_xirr(t: np.ndarray, f: np.ndarray, low: float = XIRR_LOW,
-               high: float = XIRR_HIGH) -> float | None:
-    """Root of sum f * (1 + r)^-t in (low, high) nearest 0, or None.
+def solve_xirr(t: np.ndarray, f: np.ndarray) -> float | None:
+    """Rate in (-0.99, 10) nearest 0 at which the flows' present value is zero, or None.
 
-    The NPV is evaluated on a rate grid; the root nearest 0 lies in the sign
-    change nearest 0 on one side or the other, so at most two brackets are
-    bisected (to below 1e-12) and the smaller root in absolute value is kept.
+    ``t`` are years and ``f`` flows. Present value and slope are evaluated on a
+    grid of log(1 + r). A change of the value's sign brackets a root. Where only
+    the slope changes sign, the turning point is found first: beyond zero it
+    parts two close roots, and at zero (up to rounding) it is a double root.
     """
     if len(f) == 0 or not (np.any(f > 0) and np.any(f < 0)):
         return None
-    grid = _GRID if (low, high) == (XIRR_LOW, XIRR_HIGH) else _rate_grid(low, high)
-    with np.errstate(over="ignore", invalid="ignore"):
-        v = np.exp(np.outer(-np.log1p(grid), t)) @ f
-    if np.any(v == 0.0):
-        exact = grid[v == 0.0]
-    else:
-        exact = np.array([])
-    s = np.sign(v)
-    idx = np.nonzero(s[:-1] * s[1:] < 0)[0]
-    roots = list(exact)
-    left = idx[grid[idx] < 0]
-    right = idx[grid[idx] >= 0]
-    for i in ([left.max()] if len(left) else []) + ([right.min()] if len(right) else []):
-        a, b, fa = grid[i], grid[i + 1], v[i]
-        for _ in range(80):
-            m = 0.5 * (a + b)
-            fm = float(np.dot(f, np.exp(-np.log1p(m) * t)))
-            if fm == 0.0 or b - a < 1e-13:
-                a = b = m
-                break
-            if (fm > 0) == (fa > 0):
-                a, fa = m, fm
-            else:
-                b = m
-        roots.append(0.5 * (a + b))
-    if not roots:
-        return None
-    return float(min(roots, key=abs))
+
+    def value(x: float) -> float:
+        return float(f @ np.exp(-x * t))
+
+    def slope(x: float) -> float:
+        return float(-(f * t) @ np.exp(-x * t))
+
+    powers = np.exp(np.outer(-_GRID, t))
+    values, slopes = powers @ f, -(powers @ (f * t))
+    found = list(_GRID[1:-1][values[1:-1] == 0])
+    for i in np.flatnonzero(values[:-1] * values[1:] < 0):
+        found.append(_halve(value, _GRID[i], _GRID[i + 1]))
+    turns = (slopes[:-1] * slopes[1:] < 0) & (values[:-1] * values[1:] > 0) & (values[:-1] * slopes[:-1] < 0)
+    for i in np.flatnonzero(turns):
+        turn = _halve(slope, _GRID[i], _GRID[i + 1])
+        there = value(turn)
+        if abs(there) <= 1e-13 * float(np.abs(f) @ np.exp(-turn * t)):
+            found.append(turn)
+        elif there * values[i] < 0:
+            found += [_halve(value, _GRID[i], turn), _halve(value, turn, _GRID[i + 1])]
+    rates = np.expm1(found)
+    rates = rates[(rates > XIRR_LOW) & (rates < XIRR_HIGH)]
+    return float(rates[np.abs(rates).argmin()]) if len(rates) else None
 
 
 # The solver runs in executor Python workers; shipping this module's code with
@@ -105,41 +108,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _xirr_batches(batches):
     for pdf in batches:
-        out = [solve_xirr(np.asarray(t, dtype=float), np.asarray(f, dtype=float)) if ok else None
-               for t, f, ok in zip(pdf["t"], pdf["f"], pdf["valuable"])]
-        yield pd.DataFrame({"investor_id": pdf["investor_id"], "xirr": pd.Series(out, dtype="float64")})
-
-
-def investor_cash_flows(clean_tx: DataFrame, holdings: DataFrame,
-                        valuation_date) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per investor: dated flows (purchases negative, redemptions positive, the
-    holdings' market value on the valuation date) summed per day; whether every
-    holding is priced; and the investors with at least one purchase."""
-    lines = holding_lines(clean_tx)
-    signed = F.when(F.col("transaction_type") == "REDEMPTION", F.col("amount")).otherwise(-F.col("amount"))
-    tx = lines.select("investor_id", F.col("transaction_date").alias("d"), signed.alias("f"))
-    mv = holdings.groupBy("investor_id").agg(
-        F.sum("market_value").alias("f"), F.count_if(F.col("latest_nav").isNull()).alias("_unpriced"))
-    buyers = lines.where(F.col("transaction_type").isin(*PURCHASE_LABELS)).select("investor_id").distinct()
-    terminal = mv.select("investor_id", F.lit(valuation_date).cast("date").alias("d"),
-                         F.coalesce("f", F.lit(0.0)).alias("f"))
-    daily = tx.unionByName(terminal).groupBy("investor_id", "d").agg(F.sum("f").alias("f"))
-    return daily, mv.select("investor_id", (F.col("_unpriced") == 0).alias("valuable")), buyers
-
-
-def investor_xirr(clean_tx: DataFrame, holdings: DataFrame, valuation_date) -> DataFrame:
+        rates = [solve_xirr(np.asarray(t, dtype=float), np.asarray(f, dtype=float)) if ok else None
+                 for t, f, ok in zip(pdf["t"], pdf["f"], pdf["valuable"])]
+        yield pd.DataFrame({"investor_id": pdf["investor_id"], "xirr": pd.Series(rates, dtype="float64")})
+
+
+def investor_xirr(clean_tx: DataFrame, latest_nav: DataFrame) -> DataFrame:
     """Money-weighted annual return per investor with at least one purchase.
 
-    Null when a holding has no NAV or no root lies in (-0.99, 10); with several
-    roots the one nearest 0. ``valuation_date`` is a date Column or literal.
+    Flows are purchases (out), redemptions (in) and the holdings' market value on
+    the valuation date, the latest date of any fund's NAV. Null when a holding has
+    no NAV or no rate in (-0.99, 10) fits; with several, the one nearest 0. Both
+    inputs are stored first, as holdings and flows both need them.
     """
-    daily, valuable, buyers = investor_cash_flows(clean_tx, holdings, valuation_date)
-    per_inv = (daily.groupBy("investor_id")
-               .agg(F.min("d").alias("_d0"), F.collect_list(F.struct("d", "f")).alias("_fl")))
-    flows = per_inv.select(
-        "investor_id",
-        F.transform("_fl", lambda x: (F.datediff(x["d"], F.col("_d0")) / F.lit(365.0)).cast("double")).alias("t"),
-        F.transform("_fl", lambda x: x["f"].cast("double")).alias("f"))
-    inputs = buyers.join(flows, "investor_id").join(valuable, "investor_id", "left").select(
-        "investor_id", "t", "f", F.coalesce("valuable", F.lit(True)).alias("valuable"))
-    return inputs.mapInPandas(_xirr_batches, "investor_id string, xirr double")
+    checkpoint_root(clean_tx.sparkSession)
+    lines = holding_lines(clean_tx).select("investor_id", "amfi_code", "transaction_date", "transaction_type",
+                                           "units", "amount").checkpoint()
+    latest = latest_nav.checkpoint()
+    valuation = latest.agg(F.max("date")).first()[0]
+    buys = F.col("transaction_type").isin(*PURCHASE_LABELS)
+    traded = lines.select("investor_id", F.col("transaction_date").alias("d"),
+                          F.when(buys, -F.col("amount")).otherwise(F.col("amount")).alias("f"),
+                          buys.alias("buyer"), F.lit(True).alias("valuable"))
+    held = investor_holdings(lines, latest).select(
+        "investor_id", F.lit(valuation).cast("date").alias("d"), F.coalesce("market_value", F.lit(0.0)).alias("f"),
+        F.lit(False).alias("buyer"), F.col("latest_nav").isNotNull().alias("valuable"))
+    daily = traded.unionByName(held).groupBy("investor_id", "d").agg(
+        F.sum("f").alias("f"), F.max("buyer").alias("buyer"), F.min("valuable").alias("valuable"))
+    investors = daily.groupBy("investor_id").agg(
+        F.min("d").alias("first"), F.collect_list(F.struct("d", "f")).alias("flows"),
+        F.max("buyer").alias("buyer"), F.min("valuable").alias("valuable")).where("buyer")
+    years = F.transform("flows", lambda x: F.datediff(x["d"], F.col("first")) / F.lit(365.0))
+    return investors.select("investor_id", years.alias("t"), F.col("flows.f").alias("f"), "valuable").mapInPandas(
+        _xirr_batches, "investor_id string, xirr double")

@@ -82,13 +82,6 @@ SELECT d.amfi_code, d.date, k.nav,
 FROM days d ASOF JOIN kept k ON d.amfi_code = k.amfi_code AND d.date >= k.date
 """
 
-MONTHLY_AVG_NAV_SQL = f"""
-SELECT amfi_code, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-       avg(nav) AS avg_nav
-FROM ({CLEAN_NAV_HISTORY_SQL})
-GROUP BY ALL ORDER BY 1, 2, 3
-"""
-
 DROP_INVALID_ROWS_SQL = f"""
 SELECT DISTINCT file_id, line_no, amfi_code, date, nav FROM ({VALID_NAV_LINES_SQL})
 """

@@ -226,10 +226,7 @@ def investor_holdings(spark, raw_dir):
 
 
 def investor_xirr(spark, raw_dir):
-    clean, latest = _holdings_inputs(spark, raw_dir)
-    holdings = flows.investor_holdings(clean, latest)
-    valuation = latest.agg(F.max("date")).first()[0]
-    return flows.investor_xirr(clean, holdings, valuation)
+    return flows.investor_xirr(*_holdings_inputs(spark, raw_dir))
 
 
 def approx_distinct_investors_by_state(spark, raw_dir):
@@ -337,6 +334,7 @@ transactions_by_state = _report(reports.transactions_by_state)
 transactions_by_kyc_status = _report(reports.transactions_by_kyc_status)
 monthly_redemptions = _report(reports.monthly_redemptions)
 monthly_net_flows_by_fund = _report(reports.monthly_net_flows_by_fund)
+investor_flow_by_fund_house = _report(reports.investor_flow_by_fund_house)
 funds_in_expense_range = _report(reports.funds_in_expense_range)
 top_funds_by_1y_return = _report(reports.top_funds_by_1y_return)
 expense_by_fund_house = _report(reports.expense_by_fund_house)

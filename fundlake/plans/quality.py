@@ -8,10 +8,11 @@ master file and how many of them the last readable NAV file lacks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import strip_ws
+from fundlake.operators.ids import with_row_ids
 from fundlake.sources.landed import NAV_ROLES, UNREADABLE, parse_landed_files, resolve_roles
 
 NO_MASTER = "fund_master dataset not found; expected file name like fund_master.csv."
@@ -25,7 +26,8 @@ def _file_line(f: DataFrame) -> Column:
     missing_idx = F.filter(F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
                            lambda i: F.exists(rows, lambda r: F.get(r, i - 1).isNull()))
     missing_idx = F.when(width > 0, missing_idx).otherwise(F.array().cast("array<int>"))
-    dups = F.size(rows) - F.size(F.array_distinct(rows))
+    # As JSON text, in which missing and empty differ, records compare by hash instead of pair by pair.
+    dups = F.size(rows) - F.size(F.array_distinct(F.transform(rows, lambda r: F.to_json(r))))
     anomalies = F.filter(F.array(
         F.when(F.col("n_records") == 0, F.lit("Empty dataset")),
         F.when(F.size(F.array_distinct(header)) < F.size(header), F.lit("Duplicate column names detected")),
@@ -48,9 +50,9 @@ def ingest_quality_summary(landed: DataFrame) -> DataFrame:
                               _file_line(files).alias("line"))
 
     readable = files.where(F.col("status") != UNREADABLE)
-    picked = (readable.where(F.col("role").isin("fund_master", "nav_history")).groupBy("role")
-              .agg(F.max_by(F.struct("header", "rows"), F.struct("path", "file_id")).alias("f"))
-              .select("role", F.col("f.header").alias("header"), F.col("f.rows").alias("rows")))
+    last = (readable.where(F.col("role").isin("fund_master", "nav_history")).groupBy("role")
+            .agg(F.max(F.struct("path", "file_id"))["file_id"].alias("file_id")))
+    picked = readable.join(last, ["role", "file_id"], "left_semi").select("role", "header", "rows")
     (_, code_idx), = resolve_roles(F.col("header"), NAV_ROLES[:1])
     picked = picked.withColumn("_ci", code_idx)
     codes = (picked.where(F.col("_ci").isNotNull())
@@ -92,9 +94,8 @@ def ingest_quality_summary(landed: DataFrame) -> DataFrame:
         F.lit(1).alias("_grp"), F.struct(F.lit("").alias("path"), F.col("p").cast("long").alias("file_id")
                                          ).alias("_ord"), "line")
     both = file_lines.unionByName(note_lines)
-    # One row per landed file plus a few notes: a small ordered window.
-    w = Window.orderBy("_grp", "_ord")
-    return both.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+    numbered = with_row_ids(both, "line_no", order_by=["_grp", "_ord"])
+    return numbered.select(F.col("line_no").cast("int"), "line")
 
 
 def write_summary(lines: DataFrame, path: str) -> None:

@@ -106,17 +106,26 @@ def monthly_redemptions(t: Tables) -> DataFrame:
             .agg(F.sum("amount").alias("redemption_total")).orderBy("year", "month"))
 
 
+def _monthly_flows(transactions: DataFrame, by: str) -> DataFrame:
+    """Inflow (SIP, LUMPSUM), outflow (REDEMPTION), net flow and count per ``by`` and month."""
+    kind, amount = F.col("transaction_type"), F.col("amount")
+    flows = _with_calendar(transactions).groupBy(by, "year", "month").agg(
+        F.sum(F.when(kind.isin(*PURCHASE_LABELS), amount).otherwise(0.0)).alias("inflow"),
+        F.sum(F.when(kind == "REDEMPTION", amount).otherwise(0.0)).alias("outflow"),
+        F.count(F.lit(1)).alias("n_transactions"))
+    return flows.select(by, "year", "month", "inflow", "outflow",
+                        (F.col("inflow") - F.col("outflow")).alias("net_flow"), "n_transactions")
+
+
 def monthly_net_flows_by_fund(t: Tables) -> DataFrame:
-    """Inflows (SIP, LUMPSUM), outflows (REDEMPTION), net flow and count per fund-month."""
-    tx = _with_calendar(
-        t["fact_transactions"].select("amfi_code", "date_id", "transaction_type", "amount"))
-    ty = F.col("transaction_type")
-    inflow = F.sum(F.when(ty.isin(*PURCHASE_LABELS), F.col("amount")).otherwise(0.0))
-    outflow = F.sum(F.when(ty == "REDEMPTION", F.col("amount")).otherwise(0.0))
-    agg = tx.groupBy("amfi_code", "year", "month").agg(
-        inflow.alias("inflow"), outflow.alias("outflow"), F.count(F.lit(1)).alias("n_transactions"))
-    return agg.select("amfi_code", "year", "month", "inflow", "outflow",
-                      (F.col("inflow") - F.col("outflow")).alias("net_flow"), "n_transactions")
+    """Investor flows per fund and month; transactions without a code are one group."""
+    return _monthly_flows(t["fact_transactions"], "amfi_code")
+
+
+def investor_flow_by_fund_house(t: Tables) -> DataFrame:
+    """Investor flows per fund house (as it is now) and month; funds without a house are one group."""
+    return _monthly_flows(_with_fund(t["fact_transactions"], t, "fund_house"), "fund_house").orderBy(
+        "fund_house", "year", "month")
 
 
 def funds_in_expense_range(t: Tables, lo: float = 0.001, hi: float = 2.5) -> DataFrame:

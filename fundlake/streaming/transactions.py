@@ -6,10 +6,8 @@ keeps the processed-file log in the checkpoint) and merge each micro-batch with
 
 * the batch is cleaned exactly as the batch cleaner does it (copies of a line
   inside the batch collapse in the cleaner's ``distinct``);
-* lines already stored by an earlier batch are skipped with an anti-join. Only
-  the stored rows of file ids present in the batch are read: the batch's file
-  ids (bounded by the files per trigger) become an ``IN`` filter that parquet
-  row-group statistics use to skip the rest of the store;
+* lines already stored by an earlier batch are skipped with an anti-join, against
+  the stored keys of the batch's own files;
 * kept lines, rejects and the flow snapshot are written to folders keyed by the
   batch id, so a replayed batch rewrites its own output and never doubles it.
 
@@ -28,10 +26,6 @@ from fundlake.operators.transactions import CLEAN_COLUMNS, clean_transactions, t
 from fundlake.schemas import RAW_SCHEMAS
 from fundlake.streaming.store import (BATCH, read_batches, read_snapshot, write_batch)
 
-# More file ids than this in one micro-batch switch the stored-line lookup from
-# an IN filter to a semi-join with the batch.
-MAX_LISTED_FILE_IDS = 10_000
-
 CLEAN_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType()),
     T.StructField("transaction_date", T.DateType()), T.StructField("amount", T.DoubleType()),
@@ -61,11 +55,7 @@ def _stored_keys(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
     """(file_id, line_no) already stored under ``root`` by other batches, for the
     batch's file ids only."""
     stored = read_batches(spark, root, schema).where(F.col(BATCH) != batch_id)
-    ids = batch.select("file_id").distinct().limit(MAX_LISTED_FILE_IDS + 1).collect()
-    if len(ids) <= MAX_LISTED_FILE_IDS:
-        stored = stored.where(F.col("file_id").isin([r[0] for r in ids]))
-    else:
-        stored = stored.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+    stored = stored.join(batch.select("file_id").distinct(), "file_id", "left_semi")
     return stored.select(*_KEY)
 
 

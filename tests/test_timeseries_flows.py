@@ -1,6 +1,7 @@
 """Time series and investor flows against brute force in pandas on the smallest scale."""
 
 import math
+import datetime as dt
 
 import numpy as np
 import pandas as pd
@@ -74,26 +75,30 @@ def test_holdings_sum_to_transactions(spark, sf001):
     assert len(got) == len(lines.groupby(["investor_id", "amfi_code"]))
 
 
-def test_xirr_is_a_root(spark, sf001):
-    got = jobs.investor_xirr(spark, sf001).toPandas().dropna()
-    assert len(got) > 0
-    tx = clean_transactions(read_raw(spark, sf001, "investor_transactions"))
-    latest = latest_kept_nav(read_raw(spark, sf001, "nav_history"))
-    holdings = flows.investor_holdings(tx, latest)
-    valuation = latest.agg({"date": "max"}).first()[0]
-    daily, _, _ = flows.investor_cash_flows(tx, holdings, valuation)
-    cf = daily.toPandas()
-    for _, r in got.head(25).iterrows():
-        c = cf[cf["investor_id"] == r["investor_id"]]
-        t = (pd.to_datetime(c["d"]) - pd.to_datetime(c["d"]).min()).dt.days.to_numpy() / 365.0
-        f = c["f"].to_numpy()
-        npv = lambda x: float(np.sum(f * (1 + x) ** -t))
-        assert abs(npv(r["xirr"])) <= 1e-6 * max(1.0, np.abs(f).sum())
-        # No root nearer to 0: the NPV keeps its sign on a fine grid inside (-|x|, |x|).
-        grid = np.linspace(-abs(r["xirr"]), abs(r["xirr"]), 2001)[1:-1]
-        vals = np.array([npv(x) for x in grid])
-        inner = vals[np.abs(grid) < abs(r["xirr"]) * 0.999]
-        assert np.all(inner > 0) or np.all(inner < 0)
+def present_value(rates, t, f):
+    return np.power.outer(1 + np.asarray(rates, float), -np.asarray(t)) @ np.asarray(f)
+
+
+@pytest.mark.parametrize("rates", [[9.99], [9.8], [-0.9899], [0.0], [0.2, 0.2], [0.3, 0.3001], [-0.5, 4.0], [0.1, 0.1, 0.1], [12.0]])
+def test_solver_finds_the_root_nearest_zero(rates):
+    # The flows of a polynomial in 1 / (1 + r) with these roots, one flow a year.
+    flow = np.poly([1 / (1 + r) for r in rates])[::-1] * 1000
+    found = flows.solve_xirr(np.arange(len(flow), dtype=float), flow)
+    inside = [r for r in rates if -0.99 < r < 10]
+    assert found is None if not inside else found == pytest.approx(min(inside, key=abs), abs=2e-5 if len(rates) == 3 else 1e-6)
+
+
+def test_investor_xirr(spark):
+    day = dt.date
+    tx = spark.createDataFrame(
+        [("one", "A", day(2020, 1, 1), "SIP", 10.0, 100.0), ("one", "A", day(2020, 12, 31), "REDEMPTION", 5.0, 60.0),
+         ("sold only", "A", day(2020, 1, 1), "REDEMPTION", 1.0, 10.0), ("no price", "B", day(2020, 1, 1), "SIP", 1.0, 10.0),
+         ("one", "A", day(2020, 1, 1), "UNKNOWN", 9.0, 900.0)],
+        "investor_id string, amfi_code string, transaction_date date, transaction_type string, units double, amount double")
+    nav = spark.createDataFrame([("A", day(2021, 12, 31), 20.0)], "amfi_code string, date date, nav double")
+    found = {r.investor_id: r.xirr for r in flows.investor_xirr(tx, nav).collect()}
+    assert set(found) == {"one", "no price"} and found["no price"] is None
+    assert present_value(found["one"], [0, 365 / 365, 730 / 365], [-100, 60, 100]) == pytest.approx(0, abs=1e-6)
 
 
 def test_solver_simple_cases():
