@@ -70,13 +70,13 @@ def host_verdicts(measured: DataFrame, max_failures: float = MAX_HOST_FAILURES)
     """
     hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"),
                                          F.count_if("failed").alias("n_failed"))
-    rate = F.col("n_failed") / F.col("n_docs")
-    fit = hosts.agg(F.sum("n_failed"), F.sum("n_docs"), F.var_pop(rate), F.avg(1 / F.col("n_docs")),
-                    F.avg("n_docs")).first()
-    mean = (fit[0] or 0) / (fit[1] or 1)
+    rate, n = F.col("n_failed") / F.col("n_docs"), F.col("n_docs")
+    failed, docs, count, squares = hosts.agg(F.sum("n_failed"), F.sum(n), F.count(n), F.sum(n * rate * rate)).first()
+    mean = (failed or 0) / (docs or 1)
     chance = mean * (1 - mean)
-    between = (fit[2] or 0.0) - chance * (fit[3] or 0.0)
-    strength = chance / between - 1 if between > 0 and chance > between else 0.0 if between > 0 else fit[4] or 1.0
+    # Spread between hosts, each weighing as many as its documents, less what chance alone would give.
+    between = (squares or 0) / (docs or 1) - mean * mean - chance * count / (docs or 1)
+    strength = max(0.0, chance / between - 1) if between > 0 else (docs or 1) / (count or 1)
     shrunk = (F.col("n_failed") + strength * mean) / (F.col("n_docs") + strength)
     return hosts.withColumn("failure_rate", shrunk).withColumn("host_kept", F.col("failure_rate") < max_failures)
 

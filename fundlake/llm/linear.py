@@ -62,10 +62,13 @@ def labelled_sample(labels: DataFrame, label_col: str, rows: int, id_col: str =
 
 
 def fit_in_one_task(features: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Run ``fit`` over all rows of a bounded sample, in the order of its first column, on one executor."""
+    """Run ``fit`` over all rows of a bounded sample, in the order of its first column, on one executor.
+
+    Without rows there is no task to run, and ``fit`` gives its empty model here.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([fit(batches).astype(np.float32).tobytes()])], ["weights"])
 
     row = features.repartition(1).sortWithinPartitions(features.columns[0]).mapInArrow(run, "weights binary").first()
-    return np.frombuffer(row["weights"], np.float32)
+    return np.frombuffer(row["weights"], np.float32) if row else fit(iter(())).astype(np.float32)
