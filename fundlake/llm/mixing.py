@@ -13,7 +13,8 @@ from fundlake.session import checkpoint_root
 WEIGHTS = (1.0, 2.0, 3.0)
 #: A target is at most so many times its source's size, and a document is taken as often at most.
 MAX_REPEATS = 3
-SEED = 17
+#: Seeds tried for each source; the one whose draws come closest to the target is used.
+SEEDS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -43,44 +44,59 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                           F.least("limit", F.lit(unit) * F.col("weight")).alias("target"))
 
 
-def _copies(target: Column, size: Column, *key: str, seed: int = SEED) -> Column:
+def _copies(rate: Column, key: Column, seed: Column) -> Column:
     """Times a document is taken: the whole part of its source's rate, and once more with the rest as chance."""
-    rate = F.when(size > 0, target / size).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
-    return F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / float(1 << 53)
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _sizes(docs: DataFrame, source_col: str, id_col: str, text_col: str) -> DataFrame:
+    """Stored (doc_id, source, key, size) rows, without the texts."""
+    checkpoint_root(docs.sparkSession)
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                       F.xxhash64(id_col, text_col).alias("key"),
+                       word_count(F.col(text_col)).alias("size")).checkpoint()
+
+
+def _source_rates(sizes: DataFrame, **options) -> DataFrame:
+    """(_source, source_size, target, rate, seed), one row per source, with a broadcast hint if they are few."""
+    targets = source_targets(sizes.select("source", "size"), **options)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rates = targets.select(F.col("source").alias("_source"), "source_size", "target", rate.alias("rate")).checkpoint()
+    few = small_or_plain(rates, rates.count())
+    drawn = sizes.join(few, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source").agg(*[
+        F.sum(F.col("size") * _copies(F.col("rate"), F.col("key"), F.lit(seed))).alias(f"s{seed}") for seed in range(SEEDS)])
+    known = drawn.withColumnRenamed("_source", "_drawn").join(few, F.col("_drawn").eqNullSafe(F.col("_source")))
+    misses = F.array(*[F.struct(F.abs(F.col(f"s{seed}") - F.col("target")), F.lit(seed).alias("seed"))
+                       for seed in range(SEEDS)])
+    found = known.select("_source", "source_size", "target", "rate", F.array_min(misses)["seed"].alias("seed")).checkpoint()
+    return small_or_plain(found, found.count())
 
 
 def mix_sizes(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
-              seed: int = SEED, **options) -> DataFrame:
+              **options) -> DataFrame:
     """(doc_id, size, source, source_size, target, copies, taken) for every row.
 
     ``size`` is the number of words, 0 for null, and ``taken`` the words that the
-    mix takes from the row. The draw depends on id, text and seed alone, so reruns
-    agree, and repeated rows are drawn alike. Other columns are ignored.
+    mix takes from the row. The draw depends on id, text and the source's seed,
+    so reruns agree, and repeated rows are drawn alike. Other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
-    sizes = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                        F.xxhash64(id_col, text_col).alias("key"), word_count(F.col(text_col)).alias("size")).checkpoint()
-    targets = source_targets(sizes.select("source", "size"), **options).checkpoint()
-    found = sizes.join(small_or_plain(targets.withColumnRenamed("source", "_source"), targets.count()),
-                       F.col("source").eqNullSafe(F.col("_source")))
-    copies = _copies(F.col("target"), F.col("source_size"), "key", seed=seed)
-    return found.select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"),
-                        (F.col("size") * copies).alias("taken"))
+    sizes = _sizes(docs, source_col, id_col, text_col)
+    copies = _copies(F.col("rate"), F.col("key"), F.col("seed"))
+    return (sizes.join(_source_rates(sizes, **options), F.col("source").eqNullSafe(F.col("_source")))
+            .select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"),
+                    (F.col("size") * copies).alias("taken")))
 
 
 def mix_documents(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
-                  seed: int = SEED, **options) -> DataFrame:
+                  **options) -> DataFrame:
     """Each row of ``docs`` as often as the mix takes it, all columns unchanged.
 
     Documents without words add nothing to any target and follow their source's
     rate; those of a source without words are left out.
     """
-    targets = source_targets(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
-                             **options).checkpoint()
-    rates = targets.select(F.col("source").alias("_source"), F.col("target").alias("_target"),
-                           F.col("source_size").alias("_source_size"))
-    copies = _copies(F.col("_target"), F.col("_source_size"), "_key", seed=seed)
-    plain = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    return (plain.join(small_or_plain(rates, targets.count()), F.col(source_col).eqNullSafe(F.col("_source")))
+    rates = _source_rates(_sizes(docs, source_col, id_col, text_col), **options).select(
+        "_source", F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
+    copies = _copies(F.col("_rate"), F.xxhash64(id_col, text_col), F.col("_seed"))
+    return (docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns))

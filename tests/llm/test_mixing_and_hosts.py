@@ -42,7 +42,7 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
         assert r.size == r.doc_id % 40 + 1 and r.taken <= 3 * r.size
         taken[r.source] += r.taken
         targets[r.source] = r.target
-    assert dict(taken) == pytest.approx(targets, rel=0.06)
+    assert dict(taken) == pytest.approx(targets, rel=0.02)
     assert sorted(rows) == sorted(mix_sizes(docs.repartition(7)).collect())
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
