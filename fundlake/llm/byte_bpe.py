@@ -1,6 +1,6 @@
 """Byte-level BPE token ids of whole texts, and back.
 
-Texts are split into pre-tokens, and each is encoded by itself. A long text is
+Texts are split into pre-tokens, each of which is encoded by itself. A long text is
 cut into overlapping chunks that are split in parallel. What a chunk splits near
 its start may be wrong, as it began in mid-word; from the first boundary that it
 shares with the chunk before it, both split alike, so there they are stitched.
@@ -24,7 +24,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK_CHARS, OVERLAP_CHARS = 1 << 16, 1 << 10
 #: A boundary counts only if the chunk goes on for so many characters, more than any match looks ahead.
 _LOOK_AHEAD = 16
-_REMEMBERED = 500_000
 
 
 def load_ranks(path: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> dict[bytes, int]:
@@ -34,31 +33,22 @@ def load_ranks(path: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken
 
 
 class PieceEncoder:
-    """Splits texts into pre-tokens and encodes each different one once."""
+    """Splits texts into pre-tokens and encodes them."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         import regex
         import tiktoken
         self.split = regex.compile(pattern)
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+    def whole(self, text: str) -> np.ndarray:
+        """Ids of a text that is one chunk, which the tokenizer splits itself."""
+        return np.array(self.encoding.encode_ordinary(text), np.int32)
 
-    def pieces(self, pieces: list[str]) -> bytes:
-        """Ids of the pre-tokens in order, as little-endian 32-bit integers."""
-        known = self.known
-        new = {p for p in pieces if p not in known}
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-            new = set(pieces)
-        for p in new:
-            known[p] = self.whole(p)
-        return b"".join(map(known.__getitem__, pieces))
-
-    def text(self, text: str) -> bytes:
-        return self.whole(text) if has_new_characters(text) else self.pieces(self.split.findall(text))
+    def pieces(self, pieces: list[str]) -> np.ndarray:
+        """Ids of the pre-tokens in order; each different one is encoded once."""
+        known = {p: self.whole(p) for p in set(pieces)}
+        return np.concatenate([np.zeros(0, np.int32), *map(known.__getitem__, pieces)])
 
 
 def has_new_characters(text: str) -> bool:
@@ -91,9 +81,9 @@ def stitch(split, chunks: list[tuple[int, str, np.ndarray]], text: str) -> np.nd
     return np.concatenate([*done, current])
 
 
-def _ids_batch(doc_ids: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
-    ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-    values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+def _ids_batch(doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    values = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))
     return pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "ids"])
 
 
@@ -114,7 +104,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                yield _ids_batch(part.column(0), [encoder.text(t or "") for t in part.column(1).to_pylist()])
+                yield _ids_batch(part.column(0), [encoder.whole(t or "") for t in part.column(1).to_pylist()])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -167,10 +157,10 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        decode = PieceEncoder(shared.value).encoding.decode_bytes
         for b in batches:
             values, ends = b.column(1).values.to_numpy(), b.column(1).offsets.to_pylist()
-            decoded = [b"".join(map(tokens.__getitem__, values[x:y].tolist())) for x, y in zip(ends[:-1], ends[1:])]
+            decoded = [decode(values[x:y].tolist()) for x, y in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(decoded, pa.binary())],
                                              ["doc_id", "ids", "decoded"])
 

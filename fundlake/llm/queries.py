@@ -5,11 +5,6 @@ Every job takes (spark, folder of the tables) and returns a DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +58,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as packed token ids, read them back and report each one's place and checksum."""
     path = fresh_work_dir(spark, "token-files")
-    encoded = token_files.encode_documents(_table(spark, folder, "documents"), token_files.tokenizer_json())
-    token_files.write_token_files(encoded, path)
+    token_files.write_token_files(_table(spark, folder, "documents"), token_files.tokenizer_json(), path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -75,21 +69,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, folder, "labels")))
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        for at in range(0, b.num_rows, 200):
-            part = b.slice(at, 200)
-            ids = part.column(1)
-            numbers = pa.ListArray.from_arrays(ids.offsets, pc.cast(ids.values, pa.string()))
-            sums = [[hashlib.sha256(x or b"").hexdigest() for x in texts.to_pylist()] for texts in
-                    (pc.binary_join(numbers, ",").cast(pa.binary()), part.column(2))]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pc.list_value_length(ids).cast(pa.int64()), *map(pa.array, sums)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by byte-level BPE, decode the ids, and report checksums of both."""
     ranks = byte_bpe.load_ranks()
     decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks), ranks)
-    return decoded.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
