@@ -95,7 +95,7 @@ def _with_next_date(kept: DataFrame) -> DataFrame:
     return kept.withColumn("_next", F.lead("date").over(w))
 
 
-def _fill_days(kept: DataFrame) -> DataFrame:
+def fill_days(kept: DataFrame) -> DataFrame:
     """Explode each kept row over its own day and the unobserved days before the
     fund's next kept day; ``observed`` marks the row's own day."""
     span_end = F.coalesce(F.date_sub("_next", 1), F.col("date"))
@@ -108,7 +108,7 @@ def _fill_days(kept: DataFrame) -> DataFrame:
 def densify_calendar(kept: DataFrame) -> DataFrame:
     """A row for every calendar day of each fund's own range; nav is null and
     ``observed`` false on added days."""
-    return _fill_days(kept.select("amfi_code", "date", "nav")).select(
+    return fill_days(kept.select("amfi_code", "date", "nav")).select(
         "amfi_code", "date", F.when(F.col("observed"), F.col("nav")).alias("nav"), "observed")
 
 
@@ -129,7 +129,7 @@ def clean_kept_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> Data
 def densify_kept(kept: DataFrame, with_observed: bool = False) -> DataFrame:
     """Fill and forward-fill kept rows in one pass: every day of a fund's range,
     NAV carried from the latest observed day, extras only on observed days."""
-    filled = _fill_days(kept)
+    filled = fill_days(kept)
     extras = [F.when(F.col("observed"), F.col(c)).alias(c) for c in kept.columns if c in NAV_EXTRAS]
     cols = ["amfi_code", "date", "nav", *extras]
     if with_observed:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import (NOTE_BAD_RETURNS, NOTE_OK, clean_code, expense_ratio,
@@ -34,12 +34,13 @@ def flag_bad_returns(raw: DataFrame) -> DataFrame:
             .select("file_id", "line_no", _return_note().alias("performance_note")))
 
 
-def clean_performance(raw: DataFrame) -> DataFrame:
+def clean_performance(raw: DataFrame, note: Column | None = None) -> DataFrame:
     """One row per distinct line, none dropped: parsed code, date, returns and AUM,
-    normalised expense ratio, its flag and the returns note."""
+    normalised expense ratio, its flag and the returns note (``note``, if the
+    input has its own)."""
     ratio = expense_ratio("expense_ratio")
     return raw.distinct().select(
         "file_id", "line_no", clean_code("amfi_code").alias("amfi_code"),
         parse_date("as_of_date").alias("date"), ratio.alias("expense_ratio"),
-        ratio.isNull().alias("expense_ratio_flag"), _return_note().alias("performance_note"),
+        ratio.isNull().alias("expense_ratio_flag"), (_return_note() if note is None else note).alias("performance_note"),
         *[parse_number(c).alias(c) for c in RETURN_COLUMNS], parse_number("aum").alias("aum"))

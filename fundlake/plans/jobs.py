@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import (clusters, flows, nav, performance, profiling, timeseries,
                                 transactions)
 from fundlake.operators.ids import with_row_ids
-from fundlake.plans import history, quality, reports, warehouse
+from fundlake.plans import history, landed_data, quality, reports, warehouse
 from fundlake.session import fresh_work_dir
 from fundlake.sources import landed, payloads
 from fundlake.sources.raw import read_fund_tables, read_raw
@@ -66,8 +66,45 @@ def ingest_quality_summary(spark, raw_dir):
     return lines
 
 
+def conform_dataset_columns(spark, raw_dir):
+    return landed_data.conform_dataset_columns(_landed(spark, raw_dir))
+
+
+def profile_column_types(spark, raw_dir):
+    return landed_data.profile_column_types(_landed(spark, raw_dir))
+
+
+def _clean_landed(spark, raw_dir, dataset, clean, rejects=None):
+    """Clean a dataset's landed files; rejects and unusable files go to tables in a fresh work folder."""
+    files, work = _landed(spark, raw_dir), fresh_work_dir(spark, f"landed-{dataset}")
+    landed_data.unusable_files(files, dataset).write.parquet(f"{work}/unusable_files")
+    if rejects:
+        rejects(files).write.parquet(f"{work}/rejects")
+    return clean(files)
+
+
+def clean_landed_nav(spark, raw_dir):
+    return _clean_landed(spark, raw_dir, "nav_history", landed_data.clean_landed_nav, landed_data.landed_nav_rejects)
+
+
+def clean_landed_transactions(spark, raw_dir):
+    return _clean_landed(spark, raw_dir, "investor_transactions", landed_data.clean_landed_transactions,
+                         landed_data.landed_transaction_rejects)
+
+
+def clean_landed_performance(spark, raw_dir):
+    return _clean_landed(spark, raw_dir, "scheme_performance", landed_data.clean_landed_performance)
+
+
 # ---------------------------------------------------------------- payloads
 
+def payload_quarantine(spark, raw_dir):
+    """Stores the unusable payloads as a table in a fresh work folder and returns it."""
+    path = fresh_work_dir(spark, "payload-quarantine")
+    payloads.payload_quarantine(_payloads(spark, raw_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def nav_payload_validate(spark, raw_dir):
     return payloads.nav_payload_validate(_payloads(spark, raw_dir))
 

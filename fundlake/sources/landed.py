@@ -37,7 +37,7 @@ def dataset_role(dataset: Column) -> Column:
 def parse_landed_files(landed: DataFrame) -> DataFrame:
     """One row per landed file with its parse.
 
-    Columns: file_id, path, dataset, role, status (ok, empty, unreadable),
+    Columns: file_id, path, landed_at, dataset, role, status (ok, empty, unreadable),
     header (fields as written, unquoted), rows (data records, each padded with
     nulls to the header width, missing-value tokens as null), n_columns and
     n_records (null when unreadable).
@@ -46,25 +46,26 @@ def parse_landed_files(landed: DataFrame) -> DataFrame:
     nothing but its own row.
     """
     texts = landed.select(
-        "file_id", "path", dataset_name(F.col("path")).alias("dataset"),
+        "file_id", "path", "landed_at", dataset_name(F.col("path")).alias("dataset"),
         F.coalesce(F.regexp_replace("content", r"(?U)\s+", "") == "", F.lit(True)).alias("_blank"), "content")
-    parsed = texts.mapInArrow(split_files, "file_id bigint, path string, dataset string, _blank boolean, "
+    parsed = texts.mapInArrow(split_files, "file_id bigint, path string, landed_at timestamp_ntz, "
+                              "dataset string, _blank boolean, "
                               "_recs array<array<string>>")
     shaped = parsed.select(
-        "file_id", "path", "dataset", "_blank", F.get(F.col("_recs"), 0).alias("_hdr"),
+        "file_id", "path", "landed_at", "dataset", "_blank", F.get(F.col("_recs"), 0).alias("_hdr"),
         F.size("_recs").alias("_n"),
         F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_data"))
     width = F.size("_hdr")
     widest = F.coalesce(F.array_max(F.transform("_data", lambda r: F.size(r))), F.lit(0))
     status = (F.when(F.col("_blank") | (F.col("_n") == 0) | (widest > width), F.lit(UNREADABLE))
               .when(F.col("_n") == 1, F.lit(EMPTY)).otherwise(F.lit(OK)))
-    flagged = shaped.select("file_id", "path", "dataset", "_hdr", "_data", width.alias("_w"),
+    flagged = shaped.select("file_id", "path", "landed_at", "dataset", "_hdr", "_data", width.alias("_w"),
                             status.alias("status"))
     padded = F.transform("_data", lambda r: F.transform(
         F.array_repeat(F.lit(0), F.col("_w")), lambda _, i: na_to_null(F.get(r, i))))
     readable = F.col("status") != UNREADABLE
     return flagged.select(
-        "file_id", "path", "dataset", dataset_role(F.col("dataset")).alias("role"), "status",
+        "file_id", "path", "landed_at", "dataset", dataset_role(F.col("dataset")).alias("role"), "status",
         F.when(readable, F.col("_hdr")).alias("header"),
         F.when(readable, padded).alias("rows"),
         F.when(readable, F.col("_w")).cast("int").alias("n_columns"),

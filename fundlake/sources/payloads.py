@@ -32,6 +32,12 @@ def nav_payload_validate(payloads: DataFrame) -> DataFrame:
     return validate_payloads(payloads).select("fetch_id", "scheme_code", "status", "entries")
 
 
+def payload_quarantine(payloads: DataFrame) -> DataFrame:
+    """Payloads that are not ok, with their status and body as landed, for a later look or another try."""
+    bad = validate_payloads(payloads).where(F.col("status") != OK).select("fetch_id", "status")
+    return payloads.join(bad, "fetch_id").select("fetch_id", "scheme_code", "fetched_at", "status", "body")
+
+
 def element_keys(valid: DataFrame) -> list[str]:
     """Sorted union of element keys over all ok payloads: the columns of the flattened table."""
     keys = (valid.where(F.col("status") == OK)
