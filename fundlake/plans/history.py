@@ -8,14 +8,18 @@ stored current version as the line just before the new file's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import clean_code
 from fundlake.schemas import MASTER_ATTRIBUTES
+from fundlake.streaming.store import latest_batch, read_snapshot, write_batch
 
 HISTORY_COLUMNS = ("amfi_code", "version", *MASTER_ATTRIBUTES, "valid_from_file", "valid_to_file",
                    "is_current")
+HISTORY_SCHEMA = ", ".join(["amfi_code string", "version int", *[f"{c} string" for c in MASTER_ATTRIBUTES],
+                            "valid_from_file bigint", "valid_to_file bigint", "is_current boolean"])
+MERGED_SCHEMA = "last_file_id bigint"
 
 
 def master_lines(master: DataFrame) -> DataFrame:
@@ -94,3 +98,29 @@ def merge_master_file(history: DataFrame, new_master_lines: DataFrame) -> DataFr
     untouched = history.join(touched, "amfi_code", "left_anti")
     old_closed = history.join(touched, "amfi_code", "left_semi").where(~F.col("is_current"))
     return untouched.unionByName(old_closed).unionByName(renumbered.select(*HISTORY_COLUMNS))
+
+
+def stored_fund_history(spark: SparkSession, store: str) -> DataFrame:
+    """The history as of the newest commit."""
+    return read_snapshot(spark, f"{store}/history", HISTORY_SCHEMA)
+
+
+def merge_new_master_files(spark: SparkSession, master: DataFrame, store: str, files_per_commit: int = 100) -> DataFrame:
+    """Merge the master files not yet merged into the history under ``store``, and return it.
+
+    Files are taken in ascending id, so many per commit. The history is written
+    before the marker that names its last file; a run that breaks off in between
+    merges the same files again, to the same result.
+    """
+    while True:
+        commit = latest_batch(spark, f"{store}/merged")
+        merged = None if commit is None else read_snapshot(spark, f"{store}/merged", MERGED_SCHEMA).first()["last_file_id"]
+        pending = master if merged is None else master.where(F.col("file_id") > merged)
+        last = (pending.select("file_id").distinct().orderBy("file_id").limit(files_per_commit)
+                .agg(F.max("file_id")).first()[0])
+        if last is None:
+            return stored_fund_history(spark, store)
+        number = 0 if commit is None else commit + 1
+        history = read_snapshot(spark, f"{store}/history", HISTORY_SCHEMA, before=number)
+        write_batch(merge_master_file(history, pending.where(F.col("file_id") <= last)), f"{store}/history", number)
+        write_batch(spark.createDataFrame([(last,)], MERGED_SCHEMA), f"{store}/merged", number)

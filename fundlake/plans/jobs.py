@@ -347,8 +347,12 @@ def clean_load_warehouse(spark, raw_dir):
     return run(spark, raw_dir, fresh_work_dir(spark, "exports"), fresh_work_dir(spark, "warehouse"))
 
 
-def dim_fund_history(spark, raw_dir):
-    return history.dim_fund_history(_master(spark, raw_dir))
+def dim_fund_history(spark, raw_dir, commits: int = 3):
+    """Merge the master's files into a fresh stored history, in about ``commits`` commits."""
+    master = _master(spark, raw_dir)
+    files = master.select(F.count_distinct("file_id")).first()[0]
+    return history.merge_new_master_files(spark, master, fresh_work_dir(spark, "fund-history"),
+                                          max(1, -(-files // commits)))
 
 
 # ---------------------------------------------------------------- reports

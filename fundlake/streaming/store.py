@@ -56,7 +56,7 @@ def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> i
     return None if row is None or row[0] is None else int(row[0])
 
 
-def read_snapshot(spark: SparkSession, root: str, schema: StructType,
+def read_snapshot(spark: SparkSession, root: str, schema: StructType | str,
                   before: int | None = None) -> DataFrame:
     """The newest snapshot under ``root`` (older than ``before`` when given); empty if none."""
     b = latest_batch(spark, root, before)

@@ -63,3 +63,13 @@ def test_file_by_file_merge_equals_full(spark, sf01, tmp_dir):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     again = stored(history.merge_master_file(merged, later), "h2")
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+
+
+def test_stored_history_grows_file_by_file_and_ignores_merged_files(spark, sf01, tmp_dir):
+    master = read_raw(spark, sf01, "fund_master")
+    whole = sorted(map(tuple, history.dim_fund_history(master).collect()), key=str)
+    half = master.approxQuantile("file_id", [0.5], 0.01)[0]
+    history.merge_new_master_files(spark, master.where(master.file_id <= half), tmp_dir, files_per_commit=3)
+    for _ in range(2):
+        found = history.merge_new_master_files(spark, master, tmp_dir, files_per_commit=5)
+        assert sorted(map(tuple, found.collect()), key=str) == whole
