@@ -10,23 +10,31 @@ and Parquet's statistics lead from a document id to its block.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.llm.texts import small_or_plain
-from fundlake.session import checkpoint_root
+from fundlake.llm.texts import byte_texts, small_or_plain
 
 END_ID = 2
 #: Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 18
 BLOCK_COLUMNS = ("shard int, block long, block_start long, first_doc long, last_doc long, doc_ids array<bigint>, "
                  "starts array<bigint>, bits int, n_ids long, ids binary")
-#: Words whose ids a task remembers.
+#: Words and pieces whose ids a task remembers.
 _REMEMBERED = 500_000
+_BETWEEN = "\x01"
+_FIRST_ID = -(1 << 63)
+_MARKS = re.escape(string.punctuation.encode())
+_PIECE = re.compile(rb"(?:[%b]+[^\s%b]*|[^\s%b]+)(?:(?<![a-z0-9])[%b]+[^\s%b]*)*" % ((_MARKS,) * 5))
+# Words of a to z and of the lower-case letters from U+00DF to U+00FF.
+_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+
 
 
 def id_bits(vocabulary: int) -> int:
@@ -64,49 +72,95 @@ def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") ->
         return f.read()
 
 
-def _word_encoder(tokenizer):
-    """Function from text to its ids that encodes each different word once.
+class WordEncoder:
+    """Encodes texts word by word, each different word once.
 
-    The tokenizer treats words between white space apart from each other, so
-    its ids for a text are those of its words in order.
+    Made for tokenizers that ignore case, never join what white space parts, and
+    mark the last id of a pre-token by the suffix `</w>`. A word is made of
+    pieces, which end where a mark follows a plain letter or digit. There the
+    tokenizer parts pre-tokens too, so a word's ids are those of its pieces.
     """
-    known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in known})
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[bytes, bytes] = {}
+        (self.between,) = self._ids(self.tokenizer, _BETWEEN)
+        # Lower-case Latin words need no normalising, and each is one pre-token.
+        self.for_plain = Tokenizer.from_str(tokenizer_json)
+        self.for_plain.normalizer = normalizers.Sequence([])
+        self.for_plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    @staticmethod
+    def _ids(tokenizer, text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _keep(self, pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        packed = ids.tobytes()
+        self.known.update(zip(pieces, (packed[x:y] for x, y in zip((4 * starts).tolist(), (4 * ends).tolist()))))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; many pieces go to the tokenizer as one text."""
+        pieces = {w: _PIECE.findall(w) for w in words}
+        new = set().union(*pieces.values()).difference(self.known)
+        plain = [p for p in new if _PLAIN.fullmatch(p)]
+        if plain:
+            ids = np.array(self._ids(self.for_plain, b" ".join(plain).decode()), "<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            self._keep(plain, ids, np.append(0, ends[:-1]), ends)
+        others = [p for p in new.difference(plain) if _BETWEEN.encode() not in p]
+        if others:
+            ids = np.array(self._ids(self.tokenizer, f" {_BETWEEN} ".encode().join(others).decode()), "<u4")
+            cuts = np.flatnonzero(ids == self.between)
+            self._keep(others, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
+        for p in new.difference(plain, others):
+            self.known[p] = np.array(self._ids(self.tokenizer, p.decode()), "<u4").tobytes()
+        for word, parts in pieces.items():
+            if len(parts) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, parts))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        words = [t.lower().split() for t in texts]
+        new = set().union(*words).difference(self.known)
         if new:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
-
-    return encode
+            if len(self.known) > _REMEMBERED:
+                self.known.clear()
+                new = set().union(*words)
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None = END_ID, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """(doc_id, bits, packed ids, n_ids) for every row; a null text gives only the end id."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+                     text_col: str = "text", bounds: Sequence[float] = ()) -> DataFrame:
+    """(shard, doc_id, bits, packed ids, n_ids) for every row; a null text gives only the end id.
+
+    ``shard`` is the number of ``bounds`` up to the document's id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, np.array(bounds, float)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        loaded = Tokenizer.from_str(shared.value)
-        loaded.encode_special_tokens = True
-        encode, bits = _word_encoder(loaded), id_bits(max(loaded.get_vocab_size(), (end_id or 0) + 1))
+        encoder, edges = WordEncoder(shared.value[0]), shared.value[1]
+        bits = id_bits(max(encoder.tokenizer.get_vocab_size(), (end_id or 0) + 1))
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         for b in batches:
-            found = [np.frombuffer(encode(t or "") + end, "<u4") for t in b.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(np.full(len(found), bits, np.int32)),
-                 pa.array([pack_ids(x, bits) for x in found], pa.binary()),
-                 pa.array(np.array([len(x) for x in found], np.int64))], ["doc_id", "bits", "ids", "n_ids"])
+            for at in range(0, b.num_rows, 500):
+                part = b.slice(at, 500)
+                found = [np.frombuffer(x + end, "<u4") for x in encoder.encode(byte_texts(part.column(1)))]
+                shards = np.searchsorted(edges, part.column(0).fill_null(_FIRST_ID).to_numpy(False), "right")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shards.astype(np.int32)), part.column(0), pa.array(np.full(len(found), bits, np.int32)),
+                     pa.array([pack_ids(x, bits) for x in found], pa.binary()),
+                     pa.array(np.array([len(x) for x in found], np.int64))], ["shard", "doc_id", "bits", "ids", "n_ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits int, ids binary, n_ids long")
+    return rows.mapInArrow(run, "shard int, doc_id long, bits int, ids binary, n_ids long")
 
 
 def _blocks(block_ids: int):
@@ -142,16 +196,20 @@ def _blocks(block_ids: int):
     return run
 
 
-def write_token_files(encoded: DataFrame, path: str, block_ids: int = BLOCK_IDS) -> None:
-    """Write encoded documents to the new folder ``path``, ids ascending over shards, blocks and places.
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int | None = END_ID,
+                      id_col: str = "doc_id", text_col: str = "text", block_ids: int = BLOCK_IDS) -> None:
+    """Encode documents and write them to the new folder ``path``, ids ascending over shards, blocks and places.
 
     Rows without an id come first. Rows of one id stand together, ordered by
-    their packed ids. A shard is one sorted range of ids, written by one task.
+    their packed ids. A shard is one range of ids. There are as many as shuffle
+    partitions, with bounds from approximate quantiles of the ids, so they are
+    about even whatever the numbering.
     """
-    checkpoint_root(encoded.sparkSession)
-    # The range bounds need a first look at the ids, which must not encode everything twice.
-    (encoded.checkpoint().repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .select(F.spark_partition_id().alias("shard"), "doc_id", "bits", "ids", "n_ids")
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = docs.select(F.col(id_col).cast("double").alias("id"))
+    bounds = sorted(set(ids.approxQuantile("id", [i / shards for i in range(1, shards)], 0.1 / shards)))
+    (encode_documents(docs, tokenizer, end_id, id_col, text_col, bounds)
+     .repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "ids")
      .mapInArrow(_blocks(block_ids), BLOCK_COLUMNS).write.parquet(path))
 
 

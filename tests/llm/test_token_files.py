@@ -1,11 +1,12 @@
 import os
+import random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fundlake.llm.token_files import (encode_documents, id_bits, pack_ids, read_token_files, tokenizer_json,
-                                      unpack_ids, write_token_files)
+from fundlake.llm.token_files import (WordEncoder, id_bits, pack_ids, read_token_files, tokenizer_json, unpack_ids,
+                                      write_token_files)
 from fundlake.session import fresh_work_dir
 
 
@@ -25,7 +26,7 @@ def test_fewest_bits():
 @pytest.mark.parametrize("block_ids", [1 << 18, 10])
 def test_files_hold_all_documents_in_id_order(spark, odd_docs, block_ids):
     path = fresh_work_dir(spark, "test-tokens")
-    write_token_files(encode_documents(odd_docs, tokenizer_json()), path, block_ids=block_ids)
+    write_token_files(odd_docs, tokenizer_json(), path, block_ids=block_ids)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
     expected = sorted((-1 if r.doc_id is None else r.doc_id,
@@ -37,5 +38,16 @@ def test_files_hold_all_documents_in_id_order(spark, odd_docs, block_ids):
 
 def test_no_documents(spark, no_docs):
     path = fresh_work_dir(spark, "test-tokens")
-    write_token_files(encode_documents(no_docs, tokenizer_json()), path)
+    write_token_files(no_docs, tokenizer_json(), path)
     assert read_token_files(spark, path).count() == 0
+
+
+def test_pieces_encode_like_whole_texts():
+    tokenizer, rng = Tokenizer.from_str(tokenizer_json()), random.Random(3)
+    tokenizer.encode_special_tokens = True
+    pool = ["A", "b", "'", "s", "'re", " ", "\n", "\t", ".", "12", "\u00c9", "e\u0301", "=\u0338", "\u03a3", "\u6f22", "\x01",
+            "\x1c", "\u00a0", "\u0130", "#%", "<|endoftext|>", "\U0001f642", "_", "stra\u00dfe", "\u00f7", "\u00f8re"]
+    texts = ["".join(rng.choices(pool, k=rng.randrange(25))) for _ in range(20_000)]
+    found = WordEncoder(tokenizer_json()).encode([t.encode() for t in texts])
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected
