@@ -1,15 +1,17 @@
 """Incremental NAV merge: fold newly landed NAV files into the stored clean table.
 
 Files are taken in ascending ``file_id`` a batch at a time. The store keeps two
-tables, each written as one folder per commit:
+tables, each split into buckets of funds. A commit writes new folders for the
+buckets that its lines touch and leaves the others as they are:
 
 * ``kept``  - the last valid line per (fund, day) with its line id (the merge key
   is (amfi_code, date); a later line in file order replaces the stored one);
 * ``clean`` - the daily table (every day of each fund's range, NAV carried
   forward), equal to the batch NAV cleaner over everything merged so far;
 
-plus ``rejects`` (the quarantine, with reasons) and ``_commits`` (one row per
-commit: the greatest file id merged and the number of files).
+plus ``rejects`` (the quarantine, with reasons) and ``_commits`` (per commit, the
+greatest file id merged and which commit wrote each bucket). Folders that no
+bucket of the newest commit names are of no more use and may be deleted.
 
 Per commit only the funds the batch touches are recomputed, and only from their
 *anchor*: the last stored kept day before the batch's earliest day for that fund.
@@ -25,55 +27,70 @@ has the same lines, and keep-last over identical lines changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.operators.nav import dedupe_keep_last, densify_kept, nav_rejects, valid_nav_lines
 from fundlake.schemas import CLEAN_NAV, NAV_EXTRAS
-from fundlake.streaming.store import BATCH, batch_folder, latest_batch, write_batch
+from fundlake.streaming.store import BATCH, batch_folder, latest_batch, read_batches, write_batch
 
 KEPT_SCHEMA = T.StructType([
     T.StructField("amfi_code", T.StringType()), T.StructField("date", T.DateType()),
     T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType()),
     T.StructField("nav", T.DoubleType()), *[T.StructField(c, T.StringType()) for c in NAV_EXTRAS]])
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("last_file_id", T.LongType()), T.StructField("files", T.LongType())])
+REJECT_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType()),
+    T.StructField("reason", T.StringType())])
+COMMIT_SCHEMA = "last_file_id bigint, bucket int, written_by bigint"
+BUCKETS = 64
+
+
+@dataclass(frozen=True)
+class Commit:
+    """State of the store: newest commit, greatest merged file id, and the commit that wrote each bucket."""
+
+    number: int
+    last_file_id: int | None
+    buckets: dict[int, int]
+
+
+def last_commit(spark: SparkSession, store: str) -> Commit:
+    """The newest commit; number -1 and no buckets if there is none."""
+    number = latest_batch(spark, f"{store}/_commits")
+    if number is None:
+        return Commit(-1, None, {})
+    rows = spark.read.schema(COMMIT_SCHEMA).parquet(batch_folder(f"{store}/_commits", number)).collect()
+    return Commit(number, rows[0]["last_file_id"], {r["bucket"]: r["written_by"] for r in rows if r["bucket"] is not None})
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("amfi_code"), F.lit(BUCKETS)).cast("int")
 
 
-def _read_commit(spark: SparkSession, store: str, table: str, commit: int | None,
-                 schema: T.StructType) -> DataFrame:
-    if commit is None:
+def _read_buckets(spark: SparkSession, store: str, table: str, buckets: dict[int, int], schema: T.StructType) -> DataFrame:
+    if not buckets:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(f"{store}/{table}", commit))
+    return spark.read.schema(schema).parquet(
+        *[f"{batch_folder(f'{store}/{table}', written_by)}/bucket={b}" for b, written_by in sorted(buckets.items())])
 
 
-def last_commit(spark: SparkSession, store: str) -> tuple[int | None, int | None]:
-    """(commit id, greatest merged file id) of the newest commit, or (None, None)."""
-    commit = latest_batch(spark, f"{store}/_commits")
-    if commit is None:
-        return None, None
-    row = _read_commit(spark, store, "_commits", commit, COMMIT_SCHEMA).first()
-    return commit, int(row["last_file_id"])
+def _write_buckets(df: DataFrame, store: str, table: str, commit: int) -> None:
+    (df.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket")
+     .parquet(batch_folder(f"{store}/{table}", commit)))
 
 
 def stored_clean_nav(spark: SparkSession, store: str) -> DataFrame:
     """The clean daily NAV table as of the newest commit."""
-    commit, _ = last_commit(spark, store)
-    return _read_commit(spark, store, "clean", commit, CLEAN_NAV)
+    return _read_buckets(spark, store, "clean", last_commit(spark, store).buckets, CLEAN_NAV)
 
 
 def stored_nav_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Quarantined NAV lines of every commit: file_id, line_no, reason."""
-    commit, _ = last_commit(spark, store)
-    try:
-        rejects = spark.read.parquet(f"{store}/rejects")
-    except AnalysisException:
-        commit = None
-    if commit is None:
-        return spark.createDataFrame([], "file_id bigint, line_no bigint, reason string")
-    return rejects.where(F.col(BATCH) <= commit).select("file_id", "line_no", "reason")
+    rejects = read_batches(spark, f"{store}/rejects", REJECT_SCHEMA)
+    return rejects.where(F.col(BATCH) <= last_commit(spark, store).number).drop(BATCH)
 
 
 def merge_nav_batch(batch: DataFrame, kept: DataFrame, clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,21 +117,23 @@ def incremental_nav_merge(spark: SparkSession, raw: DataFrame, store: str,
     stored clean table."""
     done = 0
     while max_commits is None or done < max_commits:
-        commit, last_file = last_commit(spark, store)
-        pending = raw.where(F.col("file_id") > F.lit(last_file)) if last_file is not None else raw
+        last = last_commit(spark, store)
+        pending = raw if last.last_file_id is None else raw.where(F.col("file_id") > last.last_file_id)
         upto = (pending.select("file_id").distinct().orderBy("file_id").limit(batch_files)
-                .agg(F.max("file_id").alias("hi"), F.count(F.lit(1)).alias("n")).first())
-        if upto is None or upto["hi"] is None:
+                .agg(F.max("file_id")).first()[0])
+        if upto is None:
             break
-        this = 0 if commit is None else commit + 1
-        batch = pending.where(F.col("file_id") <= F.lit(upto["hi"]))
-        kept = _read_commit(spark, store, "kept", commit, KEPT_SCHEMA)
-        clean = _read_commit(spark, store, "clean", commit, CLEAN_NAV)
-        new_kept, new_clean = merge_nav_batch(batch, kept, clean)
+        this = last.number + 1
+        batch = pending.where(F.col("file_id") <= upto)
+        touched = [r[0] for r in valid_nav_lines(batch, extras=()).select(_bucket()).distinct().collect()]
+        before = {b: last.buckets[b] for b in touched if b in last.buckets}
+        new_kept, new_clean = merge_nav_batch(batch, _read_buckets(spark, store, "kept", before, KEPT_SCHEMA),
+                                              _read_buckets(spark, store, "clean", before, CLEAN_NAV))
         write_batch(nav_rejects(batch), f"{store}/rejects", this)
-        write_batch(new_kept, f"{store}/kept", this)
-        write_batch(new_clean.select(*CLEAN_NAV.fieldNames()), f"{store}/clean", this)
-        marker = spark.createDataFrame([(int(upto["hi"]), int(upto["n"]))], COMMIT_SCHEMA)
-        write_batch(marker.coalesce(1), f"{store}/_commits", this)
+        _write_buckets(new_kept, store, "kept", this)
+        _write_buckets(new_clean.select(*CLEAN_NAV.fieldNames()), store, "clean", this)
+        buckets = {**last.buckets, **dict.fromkeys(touched, this)}
+        marker = [(upto, b, written_by) for b, written_by in buckets.items()] or [(upto, None, None)]
+        write_batch(spark.createDataFrame(marker, COMMIT_SCHEMA).coalesce(1), f"{store}/_commits", this)
         done += 1
     return stored_clean_nav(spark, store)

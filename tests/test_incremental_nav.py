@@ -29,8 +29,8 @@ def test_resume_after_stop(spark, sf01, tmp_dir):
     raw = read_raw(spark, sf01, "nav_history")
     store = f"{tmp_dir}/store"
     incremental_nav_merge(spark, raw, store, batch_files=900, max_commits=2)
-    commit, last_file = last_commit(spark, store)
-    assert commit == 1 and last_file is not None
+    stopped = last_commit(spark, store)
+    assert stopped.number == 1 and stopped.last_file_id is not None
     # A later run with another batch size picks up after the last commit.
     got = incremental_nav_merge(spark, raw, store, batch_files=1500)
     _same(got, clean_nav_history(raw))
@@ -66,10 +66,23 @@ def test_late_line_refills_and_relanded_file(spark, tmp_dir):
     assert a == {1: 10.0, 2: 10.0, 3: 11.0, 4: 11.0, 5: 12.0, 6: 12.0, 7: 13.0}
     b = {r["date"].day: r["nav"] for r in got.where("amfi_code = 'B'").collect()}
     assert b == {1: 4.0, 2: 4.0, 3: 6.0}
-    assert last_commit(spark, f"{tmp_dir}/s")[0] == 3
+    assert last_commit(spark, f"{tmp_dir}/s").number == 3
     reasons = sorted(r["reason"] for r in stored_nav_rejects(spark, f"{tmp_dir}/s").collect())
     assert reasons == ["bad_nav", "missing_code"]
 
 
 def test_empty_store_reads_empty(spark, tmp_dir):
     assert stored_clean_nav(spark, f"{tmp_dir}/none").count() == 0
+
+
+def test_only_touched_buckets_are_written(spark, tmp_dir):
+    codes = [f"F{i}" for i in range(30)]
+    first = [(1, i, c, "10", "01-01-2024") for i, c in enumerate(codes)]
+    raw = _lines(spark, first)
+    incremental_nav_merge(spark, raw, f"{tmp_dir}/s")
+    before = last_commit(spark, f"{tmp_dir}/s")
+    more = _lines(spark, first + [(2, 0, "F3", "12", "03-01-2024"), (3, 0, "F3", "bad", "04-01-2024")])
+    _same(incremental_nav_merge(spark, more, f"{tmp_dir}/s", batch_files=1), clean_nav_history(more))
+    after = last_commit(spark, f"{tmp_dir}/s")
+    changed = {b for b, written_by in after.buckets.items() if before.buckets[b] != written_by}
+    assert after.number == 2 and len(changed) == 1 and after.buckets.keys() == before.buckets.keys()
