@@ -45,6 +45,10 @@ class PieceEncoder:
         """Ids of a text that is one chunk, which the tokenizer splits itself."""
         return np.array(self.encoding.encode_ordinary(text), np.int32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of all ids joined."""
+        return self.encoding.decode_bytes(ids.tolist())
+
     def pieces(self, pieces: list[str]) -> np.ndarray:
         """Ids of the pre-tokens in order; each different one is encoded once."""
         known = {p: self.whole(p) for p in set(pieces)}
@@ -81,16 +85,22 @@ def stitch(split, chunks: list[tuple[int, str, np.ndarray]], text: str) -> np.nd
     return np.concatenate([*done, current])
 
 
-def _ids_batch(doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+def _ids_batch(doc_ids: pa.Array, ids: list[np.ndarray], encoder: PieceEncoder | None) -> pa.RecordBatch:
+    """Rows of id and token ids; with an encoder, also the bytes to which it decodes them."""
     ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
     values = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))
-    return pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "ids"])
+    columns = {"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends), values)}
+    if encoder:
+        columns["decoded"] = pa.array([encoder.decode(x) for x in ids], pa.binary())
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, id_col: str = "doc_id",
-                 text_col: str = "text", chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
+                 text_col: str = "text", chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS,
+                 decode: bool = False) -> DataFrame:
     """(doc_id, ids) for every row, special tokens being ordinary text.
 
+    With ``decode`` also ``decoded``, the bytes to which the ids decode.
     Null and empty texts have no ids. Repeated rows stay repeated; other columns
     are ignored.
     """
@@ -104,7 +114,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                yield _ids_batch(part.column(0), [encoder.whole(t or "") for t in part.column(1).to_pylist()])
+                yield _ids_batch(part.column(0), [encoder.whole(t or "") for t in part.column(1).to_pylist()],
+                                 encoder if decode else None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -138,18 +149,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
             found = [np.frombuffer(x, np.int64) for x in table["found"].to_pylist()]
             cuts = stitch(encoder.split, list(zip(starts, parts, found)), text).tolist()
             ids = encoder.pieces([text[x:y] for x, y in zip(cuts, [*cuts[1:], len(text)])])
-        one = _ids_batch(table["doc_id"].combine_chunks()[:1], [ids])
+        one = _ids_batch(table["doc_id"].combine_chunks()[:1], [ids], encoder if decode else None)
         return pa.Table.from_batches([one]).append_column("copies", table["copies"][:1])
 
-    short = rows.where(~is_long).mapInArrow(encode, f"doc_id {id_type}, ids array<int>")
+    columns = f"doc_id {id_type}, ids array<int>" + ", decoded binary" * decode
+    short = rows.where(~is_long).mapInArrow(encode, columns)
     chunk_columns = f"doc_id {id_type}, key long, copies long, start long, text string, "
     long = (rows.where(is_long).groupBy("doc_id", "text").count()
             .select("doc_id", "text", F.xxhash64("text").alias("key"), "count")
             .mapInArrow(cut, chunk_columns + "last boolean").repartition("doc_id", "key", "start")
             .mapInArrow(split_chunks, chunk_columns + "found binary")
-            .groupBy("doc_id", "key").applyInArrow(join_chunks, f"doc_id {id_type}, ids array<int>, copies long")
+            .groupBy("doc_id", "key").applyInArrow(join_chunks, columns + ", copies long")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
-    return short.unionByName(long.select("doc_id", "ids"))
+    return short.unionByName(long.select(*short.columns))
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -157,12 +169,14 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = PieceEncoder(shared.value).encoding.decode_bytes
+        encoder = PieceEncoder(shared.value)
         for b in batches:
             values, ends = b.column(1).values.to_numpy(), b.column(1).offsets.to_pylist()
-            decoded = [decode(values[x:y].tolist()) for x, y in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(decoded, pa.binary())],
-                                             ["doc_id", "ids", "decoded"])
+            for at in range(0, b.num_rows, 500):
+                part = b.slice(at, 500)
+                decoded = [encoder.decode(values[x:y]) for x, y in zip(ends[at:at + 500], ends[at + 1:at + 501])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
+                                                 ["doc_id", "ids", "decoded"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_type}, ids array<int>, decoded binary")

@@ -71,8 +71,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by byte-level BPE, decode the ids, and report checksums of both."""
-    ranks = byte_bpe.load_ranks()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode_texts(_table(spark, folder, "documents"), byte_bpe.load_ranks(), decode=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

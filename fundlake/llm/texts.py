@@ -20,7 +20,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 200_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 19
 
 
 def word_count(text: Column) -> Column:
@@ -64,7 +64,7 @@ def _classes() -> np.ndarray:
 class TokenHashes:
     """Tokens (runs of word characters or of marks) of texts, as 64-bit hashes.
 
-    ``read`` yields, for runs of documents of about 2 MB, the index of the first
+    ``read`` yields, for runs of documents of about 0.5 MB, the index of the first
     document, the token bounds per document, the token hashes and the hashes
     of the tokens' first 4, 5, 6 and 7 bytes where the token is longer (else 0).
     """

@@ -88,8 +88,9 @@ def _fit(links: int, passes: int, folds: int, kept_bytes: int = KEPT_BYTES):
         truth, earlier = np.array(labels, float), np.zeros((len(docs), links))
         fold = np.arange(len(docs)) % folds
         for k in range(links):
-            extra = np.arange(width - links, width - links + k)
-            rows = [(np.append(x, extra), np.append(np.ones(len(x)), earlier[i, :k])) for i, x in enumerate(docs)]
+            extra = np.arange(width - links, width - links + k, dtype=np.int32)
+            rows = [(np.append(x, extra), np.append(np.ones(len(x), np.float32), earlier[i, :k].astype(np.float32)))
+                    for i, x in enumerate(docs)]
             weights[k] = learn(rows, truth[:, k], passes)
             for f in range(folds if k + 1 < links else 0):
                 others = np.flatnonzero(fold != f)

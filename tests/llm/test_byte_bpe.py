@@ -32,7 +32,9 @@ def test_same_ids_as_the_tokenizer_and_same_text_back(odd_docs, ranks):
     whole = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [r.text or "" for r in odd_docs.collect()]
     for size in (1 << 16, 5_000):
-        rows = decode_ids(encode_texts(odd_docs, ranks, chunk_chars=size, overlap_chars=100), ranks).collect()
+        encoded = encode_texts(odd_docs, ranks, chunk_chars=size, overlap_chars=100, decode=True)
+        rows = encoded.collect()
+        assert sorted(decode_ids(encoded, ranks).collect(), key=str) == sorted(rows, key=str)
         assert sorted(r.ids for r in rows) == sorted(whole.encode_ordinary(t) for t in texts)
         assert sorted(bytes(r.decoded).decode() for r in rows) == sorted(texts)
 
