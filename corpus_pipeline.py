@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, ids, text): byte-level BPE ids of each document, and the text that they decode to."""
-    ranks = byte_bpe.load_ranks()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    decoded = byte_bpe.encode_texts(docs, byte_bpe.load_ranks(), decode=True)
     return decoded.select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
 
