@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import (clusters, flows, nav, performance, profiling, timeseries,
+from fundlake.operators import (audits, clusters, flows, nav, performance, profiling, timeseries,
                                 transactions)
 from fundlake.operators.ids import with_row_ids
 from fundlake.plans import history, landed_data, quality, reports, warehouse
@@ -272,6 +272,15 @@ def approx_distinct_investors_by_state(spark, raw_dir):
         F.approx_count_distinct("investor_id", 0.01).alias("approx_investors"))
 
 
+def transaction_audit(spark, raw_dir):
+    return audits.transaction_audit(transactions.clean_transactions(_tx(spark, raw_dir)),
+                                    nav.clean_nav_history(_nav(spark, raw_dir), extras=()))
+
+
+def sip_retention(spark, raw_dir):
+    return audits.sip_retention(transactions.clean_transactions(_tx(spark, raw_dir)))
+
+
 # ---------------------------------------------------------------- performance
 
 def normalize_expense_ratios(spark, raw_dir):
@@ -290,6 +299,11 @@ def clean_performance(spark, raw_dir):
     return performance.clean_performance(_perf(spark, raw_dir))
 
 
+def reported_returns_check(spark, raw_dir):
+    return audits.reported_returns_check(performance.clean_performance(_perf(spark, raw_dir)),
+                                         nav.clean_nav_history(_nav(spark, raw_dir), extras=()))
+
+
 def fund_return_clusters(spark, raw_dir):
     feats = clusters.fund_features(_nav(spark, raw_dir),
                                    performance.clean_performance(_perf(spark, raw_dir)))
