@@ -1,11 +1,14 @@
+import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlake.llm.language import fit_language, identify_language, keep_identified
 from fundlake.llm.quality import fit_quality, score_quality
 from fundlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from fundlake.llm.url_filter import fit_urls, judge_urls
+from fundlake.llm.url_filter import CALIBRATE_ONE_IN, ORDER, fit_urls, judge_urls
 
 
 def words(rng, syllables, n):
@@ -89,3 +92,32 @@ def test_urls(spark):
     assert [r.verdict for r in rows[-2:]] == ["block", "allow"]
     assert {r.verdict for r in judge_urls(pages, fit_urls(pages.where("page_id < 0"))).where("rule is null").collect()} == {"allow"}
     assert judge_urls(pages.where("page_id < 0"), fit_urls(pages)).count() == 0
+
+
+def test_url_models_keep_every_context_apart(spark):
+    """Scores equal those of a plain model in dictionaries, on URLs with far more contexts than words have."""
+    rng = random.Random(5)
+    urls = [f"http://a.example.net/{lang}/{rng.getrandbits(200):x}~{rng.randrange(99)}-" for lang in ("en", "xx") * 300]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    held = {r.page_id for r in pages.where(F.pmod(F.xxhash64("url"), F.lit(CALIBRATE_ONE_IN)) == 0).collect()}
+    followed = {"en": defaultdict(Counter), "xx": defaultdict(Counter)}
+
+    def places(url):
+        padded = "\0" * ORDER + url + "\0"
+        return [(padded[i - ORDER:i], padded[i]) for i in range(ORDER, len(padded))]
+
+    for i, url in enumerate(urls):
+        for before, symbol in places(url) if i not in held else ():
+            for k in range(ORDER + 1):
+                followed[url[21:23]][before[ORDER - k:]][symbol] += 1
+
+    def chance(seen, before, symbol):
+        p = 1 / 257
+        for k in range(ORDER + 1):
+            if after := seen.get(before[ORDER - k:]):
+                p = (after[symbol] + len(after) * p) / (after.total() + len(after))
+        return p
+
+    found = {r.page_id: r.score for r in judge_urls(pages, fit_urls(pages)).collect()}
+    assert found == pytest.approx({i: sum(math.log(chance(followed["xx"], *x) / chance(followed["en"], *x)) for x in places(url))
+                                   / (len(url) + 1) for i, url in enumerate(urls)})
