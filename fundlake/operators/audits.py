@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +25,14 @@ def transaction_audit(clean_tx: DataFrame, clean_nav: DataFrame) -> DataFrame:
     price_off_nav: the price is not that day's NAV.
     """
     said = [c for c in CLEAN_COLUMNS if c != "line_no"]
-    earlier = F.row_number().over(Window.partitionBy(*said).orderBy("line_no")) > 1
+    # Equal lines are combined before they are shuffled, so a line sent very often never gathers in one task.
+    firsts = (clean_tx.groupBy(*(F.col(c).alias(f"_{c}") for c in said))
+              .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last")).where("_first < _last"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in said))
+    lines = clean_tx.join(firsts, same, "left").select(
+        *CLEAN_COLUMNS, F.coalesce(F.col("line_no") > F.col("_first"), F.lit(False)).alias("_earlier"))
     navs = clean_nav.select(F.col("amfi_code").alias("_code"), F.col("date").alias("_date"), F.col("nav").alias("_nav"))
-    rows = clean_tx.withColumn("_earlier", earlier).join(
+    rows = lines.join(
         navs, (F.col("amfi_code") == F.col("_code")) & (F.col("transaction_date") == F.col("_date")), "left")
     off = F.abs(F.col("units") * F.col("price") - F.col("amount")) > TOLERANCE * F.col("amount")
     issues = F.array(

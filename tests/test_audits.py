@@ -28,6 +28,13 @@ def test_transactions(spark, navs):
         (1, 2, "repeated"), (1, 5, "repeated"), (1, 6, "amount_mismatch"), (1, 7, "price_off_nav"), (1, 8, "no_nav")]
 
 
+def test_equal_lines_are_combined_before_they_are_shuffled(spark, navs):
+    rows = [(1, n, DAY, 100.0, "SIP", "Verified", None, "A", "I", 10.0, 10.0) for n in range(1, 5)]
+    found = audits.transaction_audit(spark.createDataFrame(rows, TX), navs)
+    assert sorted(r.line_no for r in found.collect()) == [2, 3, 4]
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reported_returns(spark, navs):
     end = date(2024, 3, 31)
     rows = [(1, 1, "A", end, 99.0, 1.0, None, None, None, None), (2, 1, "A", end, 25.0, None, 7.0, None, 11.0, None),
