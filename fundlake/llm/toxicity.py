@@ -8,6 +8,7 @@ be trusted on new documents.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -69,35 +70,48 @@ def _fit(links: int, passes: int, folds: int, kept_bytes: int = KEPT_BYTES):
         for _ in range(passes):
             for (slots, values), label in zip(rows, labels):
                 model.learn(slots, values, label)
-        return model.weights()
+        return model
+
+    def with_earlier(slots, earlier):
+        extra = np.arange(width - links, width - links + len(earlier), dtype=np.int32)
+        return np.append(slots, extra), np.append(np.ones(len(slots), np.float32), np.asarray(earlier, np.float32))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        docs, labels, size = [], [], 0
-        for b in batches:
-            for row, slots in zip(b.column(1).to_pylist(), b.column(2).to_pylist()):
-                size += len(slots)
-                if size <= kept_bytes:
-                    docs.append(np.frombuffer(slots, np.int32))
-                    labels.append(row)
-        weights = np.zeros((links, width))
-        if not docs:
-            return weights
+        read = ((row, np.frombuffer(slots, np.int32)) for b in batches
+                for row, slots in zip(b.column(1).to_pylist(), b.column(2).to_pylist()))
+        docs, labels, size, later = [], [], 0, []
+        for row, slots in read:
+            size += slots.nbytes
+            if size > kept_bytes:
+                later = [(row, slots)]
+                break
+            docs.append(slots)
+            labels.append(row)
+        if not docs and not later:
+            return np.zeros((links, width))
         # A feature of one document alone says nothing about others.
-        seen = np.bincount(np.concatenate(docs), minlength=width)
+        seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *docs]), minlength=width)
         docs = [x[seen[x] > 1] if len(docs) > 1 else x for x in docs]
-        truth, earlier = np.array(labels, float), np.zeros((len(docs), links))
+        truth, earlier = np.array(labels, float).reshape(-1, links), np.zeros((len(docs), links))
         fold = np.arange(len(docs)) % folds
+        models = []
         for k in range(links):
-            extra = np.arange(width - links, width - links + k, dtype=np.int32)
-            rows = [(np.append(x, extra), np.append(np.ones(len(x), np.float32), earlier[i, :k].astype(np.float32)))
-                    for i, x in enumerate(docs)]
-            weights[k] = learn(rows, truth[:, k], passes)
+            rows = [with_earlier(x, earlier[i, :k]) for i, x in enumerate(docs)]
+            models.append(learn(rows, truth[:, k], passes))
             for f in range(folds if k + 1 < links else 0):
                 others = np.flatnonzero(fold != f)
-                w = learn([rows[i] for i in others], truth[others, k], passes)
+                w = learn([rows[i] for i in others], truth[others, k], passes).weights()
                 for i in np.flatnonzero(fold == f):
                     earlier[i, k] = sigmoid(w[rows[i][0]] @ rows[i][1])
-        return weights
+        # Later documents are predicted before they are learnt from, so these probabilities are out of fold too.
+        for row, slots in itertools.chain(later, read):
+            seen[slots] += 1
+            slots, before = slots[seen[slots] > 1], []
+            for model, label in zip(models, row):
+                at, values = with_earlier(slots, before)
+                before.append(sigmoid(model.weights(at) @ values))
+                model.learn(at, values, label)
+        return np.stack([model.weights() for model in models])
 
     return fit
 
@@ -109,7 +123,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = LABEL, id_
 
     A document belongs to a word category if it is labelled toxic and has one of
     the category's words; the last category is the label. Without labelled
-    documents all weights are zero and nothing is judged toxic.
+    documents all weights are zero and nothing is judged toxic. Documents beyond
+    ``KEPT_BYTES`` of features are learnt from once instead of in every pass.
     """
     sample = labelled_sample(labels, label_col, sample_docs, id_col)
     text = F.lower(F.col(text_col))

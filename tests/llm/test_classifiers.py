@@ -2,12 +2,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundlake.llm.language import fit_language, identify_language, keep_identified
 from fundlake.llm.quality import fit_quality, score_quality
-from fundlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from fundlake.llm.toxicity import _fit, drop_toxic, fit_toxicity, score_toxicity
 from fundlake.llm.url_filter import CALIBRATE_ONE_IN, ORDER, fit_urls, judge_urls
 
 
@@ -56,6 +58,16 @@ def test_toxic_documents_are_caught_and_others_left_alone(corpus):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {i for i, bad in truth.items() if not bad}
 
 
+def test_toxic_documents_beyond_the_kept_features_are_learnt_from():
+    """Slot 5 marks toxic documents, and only occurs after the features that are kept."""
+    slots = [[0, 3]] * 50 + [[0, 5], [0, 3]] * 100
+    batch = pa.RecordBatch.from_arrays([pa.array(range(250)), pa.array([[float(5 in x)] * 2 for x in slots]),
+                                        pa.array([np.array(x, np.int32).tobytes() for x in slots])], ["at", "labels", "slots"])
+    for kept in (0, 50 * 8):
+        weights = _fit(2, 3, 3, kept_bytes=kept)(iter([batch]))
+        assert (weights[:, 5] > 0).all() and not (weights[:, 3] > 0).any()
+
+
 def test_odd_documents(corpus, odd_docs, no_docs):
     docs, labels = corpus
     model, chain, weights = fit_language(docs), fit_toxicity(docs, labels), fit_quality(docs, labels)
