@@ -1,6 +1,6 @@
 """Language of a text from string kernels.
 
-Two texts are as alike as the character n-grams (1 to 3 bytes of lower-cased
+Two texts are as alike as the n-grams (1 to 3 characters of lower-cased
 text) that both contain, over the root of how many each contains. Kernel values
 against a few landmark texts (Nystrom's approximation) are the inputs of one
 kernel ridge regression per language against the rest.
@@ -27,7 +27,7 @@ SAMPLE_DOCS = 4_000
 MAX_LANGUAGES = 400
 RIDGE = 1e-4
 _BLOCK_DOCS = 128
-_PART_BYTES = 1 << 20
+_PART_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -41,17 +41,17 @@ class LanguageModel:
 
 def _gram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For runs of documents, a matrix with 1 where the document (row) contains the n-gram (column)."""
-    texts = pa.concat_arrays([pc.utf8_lower(texts).cast(pa.large_binary()).fill_null(b"")])
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[:len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    shift, factor, base = np.uint32(32 - GRAM_BITS), np.uint32(2654435761), np.uint32(257)
+    texts = pc.utf8_lower(texts)
+    shift, factor, base = np.uint32(32 - GRAM_BITS), np.uint32(2654435761), np.uint32(16777619)
     for at in range(0, len(texts), _BLOCK_DOCS):
-        bounds = offsets[at:at + _BLOCK_DOCS + 1].tolist()
-        found = np.zeros((len(bounds) - 1, 1 << GRAM_BITS), np.float32)
-        for row, start, end in zip(found, bounds[:-1], bounds[1:]):
-            # Parts of a long text overlap by two bytes, so no n-gram is lost between them.
-            for first in range(start, end, _PART_BYTES):
-                one = data[first:min(end, first + _PART_BYTES + 2)].astype(np.uint32) + np.uint32(1)
+        block = texts.slice(at, _BLOCK_DOCS)
+        found = np.zeros((len(block), 1 << GRAM_BITS), np.float32)
+        for row, text in zip(found, block):
+            text = text.as_py() or ""
+            # Parts of a long text overlap by two characters, so no n-gram is lost between them.
+            for first in range(0, len(text), _PART_CHARS):
+                part = text[first:first + _PART_CHARS + 2].encode("utf-32-le")
+                one = np.frombuffer(part, np.uint32) + np.uint32(1)
                 two = one[:-1] * base + one[1:]
                 three = two[:-1] * base + one[2:]
                 for codes in (one, two, three):

@@ -41,6 +41,20 @@ def test_languages_of_held_out_documents(corpus):
     assert len(rows) > 200 and all(r.lang_pred == truth[r.doc_id] and 0 <= r.score <= 1 for r in rows)
 
 
+def test_languages_that_share_a_script(spark):
+    """Made-up words of the same letters, which follow each other forwards in one language and backwards in the other."""
+    rng, letters = random.Random(6), "कखगघचछजझ"
+
+    def word(step):
+        at = rng.randrange(8)
+        return "".join(letters[(at + step * i) % 8] for i in range(6))
+
+    docs = [(i, " ".join(word((1, -1)[i % 2]) for _ in range(40)), ("up", "down")[i % 2]) for i in range(200)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_language(table, fit_language(table)).collect() if r.held_out}
+    assert len(found) > 40 and found == {i: lang for i, _, lang in docs if i in found}
+
+
 def test_quality_of_held_out_documents(corpus):
     docs, labels = corpus
     truth = {r.doc_id: r.quality for r in labels.collect()}
