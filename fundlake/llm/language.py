@@ -22,9 +22,9 @@ from fundlake.llm.linear import learnable
 UNKNOWN = "und"
 GRAM_BITS = 14
 LANDMARKS = 128
-#: Labelled documents that a fit reads over all languages, give or take chance, and languages at most.
+#: Labelled documents that a fit reads over all languages, give or take chance, and what each language has at least.
 SAMPLE_DOCS = 4_000
-MAX_LANGUAGES = 400
+LEAST_DOCS = 10
 RIDGE = 1e-4
 _BLOCK_DOCS = 128
 _PART_CHARS = 1 << 20
@@ -68,18 +68,18 @@ def fit_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id"
                  sample_docs: int = SAMPLE_DOCS, landmarks: int = LANDMARKS) -> LanguageModel:
     """Learn from a bounded sample, as many documents of each language as far as they go.
 
-    Languages are the non-null values of ``lang_col`` among learnable ids. If
-    there are more than ``MAX_LANGUAGES``, the most frequent ones are learnt.
+    Languages are the non-null values of ``lang_col`` among learnable ids. Each
+    is learnt, however rare: the sample holds one of its documents or more.
     """
     known = docs.where(learnable(F.col(id_col)) & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    counts = (known.groupBy(F.col(lang_col).alias("lang")).count()
-              .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
+    chance = F.shiftrightunsigned(F.xxhash64(id_col, F.lit("language")), 11) / float(1 << 53)
+    counts = (known.groupBy(F.col(lang_col).alias("lang"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min(chance).alias("least")).collect())
     languages = tuple(sorted(r["lang"] for r in counts))
     if not languages:
         return LanguageModel((), np.zeros((1 << GRAM_BITS, 0), np.float32), np.zeros((0, 0), np.float32))
-    share = F.create_map(*(F.lit(x) for r in counts for x in
-                           (r["lang"], min(1.0, sample_docs / len(languages) / r["count"]))))
-    chance = F.shiftrightunsigned(F.xxhash64(id_col, F.lit("language")), 11) / float(1 << 53)
+    each_docs = max(sample_docs / len(languages), LEAST_DOCS)
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], max(r["least"], min(1.0, each_docs / r["n"])))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -88,7 +88,7 @@ def fit_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id"
                                              ["lang", "chance", "grams"])
 
     sample = (known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), chance.alias("chance"))
-              .where(F.col("chance") < F.element_at(share, F.col("lang")))
+              .where(F.col("chance") <= F.element_at(share, F.col("lang")))
               .mapInArrow(pack, "lang string, chance double, grams binary").toArrow().sort_by("chance"))
     number = {x: i for i, x in enumerate(languages)}
     truth = np.array([number[x] for x in sample["lang"].to_pylist()])

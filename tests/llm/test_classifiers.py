@@ -55,6 +55,16 @@ def test_languages_that_share_a_script(spark):
     assert len(found) > 40 and found == {i: lang for i, _, lang in docs if i in found}
 
 
+def test_every_language_is_learnt(spark):
+    """450 made-up languages with letters of their own, the last ones rarer than the others."""
+    docs = [(f"{i}-{n}", " ".join(chr(0x4E00 + 9 * i + (n + j) % 9) * 2 for j in range(9)), f"l{i:03}")
+            for i in range(450) for n in range(12 if i < 440 else 6)]
+    table = spark.createDataFrame(docs, "doc_id string, text string, lang string")
+    rare = table.where("lang >= 'l440'")
+    found = {r.doc_id: r.lang_pred for r in identify_language(rare, fit_language(table)).collect()}
+    assert found == {i: lang for i, _, lang in docs if lang >= "l440"}
+
+
 def test_quality_of_held_out_documents(corpus):
     docs, labels = corpus
     truth = {r.doc_id: r.quality for r in labels.collect()}
