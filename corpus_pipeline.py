@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents in no language, such as empty ones and bare numbers."""
+    """Leave out documents in none of the labelled languages, such as empty ones and bare numbers."""
     return language.keep_identified(docs, language.fit_language(docs))
 
 

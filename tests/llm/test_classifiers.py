@@ -65,6 +65,14 @@ def test_every_language_is_learnt(spark):
     assert found == {i: lang for i, _, lang in docs if lang >= "l440"}
 
 
+def test_texts_in_languages_never_learnt_are_left_out(spark, corpus):
+    """Made-up words of letters that no learnt language has, beside the documents learnt from."""
+    docs, rng = corpus[0], random.Random(7)
+    others = [(1000 + i, words(rng, [["жа", "ло", "ми"], ["qx", "vvj", "wpq"]][i % 2], 200), None, None) for i in range(20)]
+    kept = keep_identified(docs.union(spark.createDataFrame(others, docs.schema)), fit_language(docs))
+    assert {r.doc_id for r in kept.collect()} == set(range(900))
+
+
 def test_quality_of_held_out_documents(corpus):
     docs, labels = corpus
     truth = {r.doc_id: r.quality for r in labels.collect()}
