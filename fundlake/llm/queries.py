@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm import (byte_bpe, host_rules, language, mixing, quality, simhash, token_files, topk, toxicity,
-                          url_filter)
+                          url_filter, word_bpe)
 from fundlake.session import fresh_work_dir
 
 
@@ -76,3 +76,11 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by BPE with word ends, decode the ids, and report checksums of both."""
+    decoded = word_bpe.encode_words(_table(spark, folder, "documents"), token_files.tokenizer_json(), decode=True)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

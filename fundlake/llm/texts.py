@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return [b or b"" for b in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int, text: int = 1) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose texts hold about ``most_bytes``; a longer text has a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most_bytes, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def small_or_plain(table: DataFrame, rows: int) -> DataFrame:
     """The table with a broadcast hint if its known row count is small, else as it is."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table

@@ -27,7 +27,7 @@ _NONE = np.iinfo(np.int64).min
 _LARGEST_ID = np.iinfo(np.int64).max
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def vector_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
@@ -37,7 +37,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     return out
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Inner products of whole numbers, exact up to the range of a 64-bit integer and held at its ends beyond."""
     largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * max(1, queries.shape[1])
     if largest < 2 ** 53:
@@ -92,7 +92,7 @@ class Search:
     def take(self, leaf: BallTree, rows: np.ndarray) -> None:
         for at in range(0, len(leaf.ids), 4 * LEAF_ROWS):
             ids = leaf.ids[at:at + 4 * LEAF_ROWS]
-            scores = _products(self.vectors[rows], leaf.vectors[at:at + 4 * LEAF_ROWS])
+            scores = exact_products(self.vectors[rows], leaf.vectors[at:at + 4 * LEAF_ROWS])
             scores[self.ids[rows][:, None] == ids] = _NONE
             better = np.flatnonzero(scores.max(axis=1) >= np.maximum(self.scores[rows, -1], self.floors[rows]))
             some = rows[better]
@@ -144,22 +144,22 @@ def top_products(vectors: DataFrame, query_every: int = 50, k: int = K, id_col:
     shards, blocks = -(-rows.count() // shard_rows) or 1, -(-queries.count() // query_rows) or 1
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     longest = rows.orderBy(square.desc(), "id").limit(LONG_VECTORS).toArrow()
-    shared = vectors.sparkSession.sparkContext.broadcast((longest["id"].to_numpy(), _matrix(longest["v"])))
+    shared = vectors.sparkSession.sparkContext.broadcast((longest["id"].to_numpy(), vector_rows(longest["v"])))
 
     def add_floor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, long = shared.value
         for b in batches:
-            own, mine = b.column(0).to_numpy(), _matrix(b.column(1), long.shape[1])
-            scores = _products(mine, np.pad(long, ((0, 0), (0, mine.shape[1] - long.shape[1]))))
+            own, mine = b.column(0).to_numpy(), vector_rows(b.column(1), long.shape[1])
+            scores = exact_products(mine, np.pad(long, ((0, 0), (0, mine.shape[1] - long.shape[1]))))
             scores[own[:, None] == ids] = _NONE
             floors = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(own), _NONE)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(floors)], ["id", "v", "floor"])
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        width = max(_matrix(t["v"]).shape[1] if t.num_rows else 0 for t in (asked, shard))
-        found = Search(asked["id"].to_numpy(), _matrix(asked["v"], width), asked["floor"].to_numpy(), k)
+        width = max(vector_rows(t["v"]).shape[1] if t.num_rows else 0 for t in (asked, shard))
+        found = Search(asked["id"].to_numpy(), vector_rows(asked["v"], width), asked["floor"].to_numpy(), k)
         if asked.num_rows and shard.num_rows:
-            found.visit(BallTree(shard["id"].to_numpy(), _matrix(shard["v"], width)), np.arange(asked.num_rows))
+            found.visit(BallTree(shard["id"].to_numpy(), vector_rows(shard["v"], width)), np.arange(asked.num_rows))
         row, place = np.nonzero(found.scores != _NONE)
         return pa.table({"query_id": found.ids[row], "vec_id": found.found[row, place],
                          "score": found.scores[row, place]})
