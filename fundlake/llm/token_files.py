@@ -19,15 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.llm.texts import byte_texts, small_or_plain
+from fundlake.llm.texts import byte_texts, slices, small_or_plain
 
 END_ID = 2
 #: Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 18
 BLOCK_COLUMNS = ("shard int, block long, block_start long, first_doc long, last_doc long, doc_ids array<bigint>, "
                  "starts array<bigint>, bits int, n_ids long, ids binary")
-#: Words and pieces whose ids a task remembers.
-_REMEMBERED = 500_000
+#: Bytes of words and ids, with their bookkeeping, that a task remembers before it starts anew.
+REMEMBERED_BYTES = 64 << 20
+_ENTRY_BYTES = 180
+#: Bytes of text whose new words are encoded at once.
+_SLICE_BYTES = 1 << 21
 _BETWEEN = "\x01"
 _FIRST_ID = -(1 << 63)
 _MARKS = re.escape(string.punctuation.encode())
@@ -36,7 +39,6 @@ _PIECE = re.compile(rb"(?:[%b]+[^\s%b]*|[^\s%b]+)(?:(?<![a-z0-9])[%b]+[^\s%b]*)*
 _PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 
-
 def id_bits(vocabulary: int) -> int:
     """Fewest bits that hold every id below ``vocabulary``."""
     return max(1, (vocabulary - 1).bit_length())
@@ -44,6 +46,8 @@ def id_bits(vocabulary: int) -> int:
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each, without gaps."""
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
     out = []
     for at in range(0, len(ids), 1 << 16):
         part = np.ascontiguousarray(ids[at:at + (1 << 16)], "<u4")
@@ -66,6 +70,13 @@ def unpack_ids(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(whole, axis=1, bitorder="little").view("<u4").ravel().astype(np.uint32)
 
 
+def join_packed(packed: list[bytes], sizes: list[int], bits: int) -> bytes:
+    """Packed ids of several documents as one run without gaps."""
+    if bits % 8 == 0:
+        return b"".join(packed)
+    return pack_ids(np.concatenate([unpack_ids(x, bits, 0, n) for x, n in zip(packed, sizes)]), bits)
+
+
 def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Text of a tokenizer's file; without a path, of ``name`` in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -86,6 +97,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
         (self.between,) = self._ids(self.tokenizer, _BETWEEN)
         # Lower-case Latin words need no normalising, and each is one pre-token.
         self.for_plain = Tokenizer.from_str(tokenizer_json)
@@ -123,14 +135,17 @@ class WordEncoder:
         for word, parts in pieces.items():
             if len(parts) > 1:
                 self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        learnt = new.union(pieces)
+        self.known_bytes += sum(map(len, learnt)) + sum(len(self.known[x]) for x in learnt) + _ENTRY_BYTES * len(learnt)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        words = [t.lower().split() for t in texts]
+        # Small letters may join with combining marks where capitals do not.
+        words = [(t if b"\xcc" in t or b"\xcd" in t else t.lower()).split() for t in texts]
         new = set().union(*words).difference(self.known)
         if new:
-            if len(self.known) > _REMEMBERED:
-                self.known.clear()
+            if self.known_bytes > REMEMBERED_BYTES:
+                self.known, self.known_bytes = {}, 0
                 new = set().union(*words)
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
@@ -150,8 +165,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None = END_I
         bits = id_bits(max(encoder.tokenizer.get_vocab_size(), (end_id or 0) + 1))
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                part = b.slice(at, 500)
+            for part in slices(b, _SLICE_BYTES):
                 found = [np.frombuffer(x + end, "<u4") for x in encoder.encode(byte_texts(part.column(1)))]
                 shards = np.searchsorted(edges, part.column(0).fill_null(_FIRST_ID).to_numpy(False), "right")
                 yield pa.RecordBatch.from_arrays(
@@ -173,14 +187,14 @@ def _blocks(block_ids: int):
             named = [d for d in docs if d is not None]
             starts = np.concatenate(([0], np.cumsum(sizes))).tolist()
             row = [shard, number, start, min(named, default=None), max(named, default=None), docs, starts, bits,
-                   starts[-1], pack_ids(np.concatenate(ids), bits)]
+                   starts[-1], join_packed(ids, sizes, bits)]
             types = [pa.int32(), *[pa.int64()] * 4, *[pa.list_(pa.int64())] * 2, pa.int32(), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)],
                                               [c.split()[0] for c in BLOCK_COLUMNS.split(", ")])
 
         bits = 0
         for b in batches:
-            for at, doc, bits_, packed, n in zip(*(c.to_pylist() for c in b.columns)):
+            for at, doc, bits_, packed, n in zip(*(c.to_pylist() for c in b.columns[:5])):
                 if docs and (at != shard or sum(sizes) + n > block_ids):
                     yield block(bits)
                     number, start, docs, sizes, ids = number + 1, start + sum(sizes), [], [], []
@@ -189,13 +203,21 @@ def _blocks(block_ids: int):
                 bits = bits_
                 docs.append(doc)
                 sizes.append(n)
-                ids.append(unpack_ids(packed, bits, 0, n))
+                ids.append(packed)
         if docs:
             yield block(bits)
 
     return run
 
 
+def partition_keys(spark: SparkSession, partitions: int) -> list[int]:
+    """For each partition a number that ``repartition(partitions, key)`` deals to it."""
+    tried = spark.range(64 * partitions).select(F.col("id").cast("int").alias("key"))
+    found = tried.groupBy(F.pmod(F.hash("key"), F.lit(partitions)).alias("at")).agg(F.min("key").alias("key")).collect()
+    keys = {r["at"]: r["key"] for r in found}
+    return [keys.get(at, at) for at in range(partitions)]
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int | None = END_ID,
                       id_col: str = "doc_id", text_col: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Encode documents and write them to the new folder ``path``, ids ascending over shards, blocks and places.
@@ -208,8 +230,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int |
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(F.col(id_col).cast("double").alias("id"))
     bounds = sorted(set(ids.approxQuantile("id", [i / shards for i in range(1, shards)], 0.1 / shards)))
+    place = F.get(F.lit(partition_keys(docs.sparkSession, shards)), F.col("shard"))
     (encode_documents(docs, tokenizer, end_id, id_col, text_col, bounds)
-     .repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "ids")
+     .withColumn("place", place).repartition(shards, "place").sortWithinPartitions("shard", "doc_id", "ids")
      .mapInArrow(_blocks(block_ids), BLOCK_COLUMNS).write.parquet(path))
 
 

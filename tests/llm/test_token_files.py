@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fundlake.llm.token_files import (WordEncoder, id_bits, pack_ids, read_token_files, tokenizer_json, unpack_ids,
+from fundlake.llm import token_files
+from fundlake.llm.token_files import (WordEncoder, id_bits, pack_ids, partition_keys, read_token_files, tokenizer_json, unpack_ids,
                                       write_token_files)
 from fundlake.session import fresh_work_dir
 
@@ -46,8 +47,23 @@ def test_pieces_encode_like_whole_texts():
     tokenizer, rng = Tokenizer.from_str(tokenizer_json()), random.Random(3)
     tokenizer.encode_special_tokens = True
     pool = ["A", "b", "'", "s", "'re", " ", "\n", "\t", ".", "12", "\u00c9", "e\u0301", "=\u0338", "\u03a3", "\u6f22", "\x01",
-            "\x1c", "\u00a0", "\u0130", "#%", "<|endoftext|>", "\U0001f642", "_", "stra\u00dfe", "\u00f7", "\u00f8re"]
+            "\x1c", "\u00a0", "\u0130", "#%", "<|endoftext|>", "\U0001f642", "_", "stra\u00dfe", "T\u0308", "H\u0331", "\u00f7", "\u00f8re"]
     texts = ["".join(rng.choices(pool, k=rng.randrange(25))) for _ in range(20_000)]
     found = WordEncoder(tokenizer_json()).encode([t.encode() for t in texts])
     expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 211])
+def test_each_partition_has_a_key(spark, partitions):
+    keys = partition_keys(spark, partitions)
+    rows = spark.createDataFrame([(k,) for k in keys], "key int").repartition(partitions, "key")
+    assert rows.selectExpr("spark_partition_id() AS at", "key").orderBy("at").collect() == list(enumerate(keys))
+
+
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 100_000)
+    encoder = WordEncoder(tokenizer_json())
+    for k in range(0, 20_000, 500):
+        encoder.encode([b" ".join(b"w%dx" % i for i in range(k, k + 500))])
+    assert len(encoder.known) < 3_000 and encoder.known_bytes < 700_000
