@@ -6,11 +6,13 @@ operator says otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,42 @@ def slices(batch: pa.RecordBatch, most_bytes: int, text: int = 1) -> Iterator[pa
         at = stop
 
 
+def kept_in_worker(shared: Broadcast, make: Callable[[Any], Any]) -> Any:
+    """What ``make`` builds of the broadcast dict's "source"; later tasks of the same Python worker find it there."""
+    held = shared.value
+    if "made" not in held:
+        held["made"] = make(held["source"])
+    return held["made"]
+
+
+class RecentWords:
+    """Encoded words that were used lately, in about ``most_bytes``; common words outlast rare ones.
+
+    When the words of one generation fill half of the space, a new one begins, which
+    takes over what it needs of the last.
+    """
+
+    entry_bytes = 180
+
+    def __init__(self, most_bytes: int):
+        self.most_bytes, self.ids, self.older, self.held_bytes = most_bytes, {}, {}, 0
+
+    def missing(self, words: set) -> set:
+        """The words not held. All others stay in ``ids`` until the next call."""
+        if self.held_bytes > self.most_bytes // 2:
+            self.older, self.ids, self.held_bytes = self.ids, {}, 0
+        new = words.difference(self.ids)
+        again = new.intersection(self.older) if self.older else ()
+        if again:
+            self.add(list(again), [self.older[w] for w in again])
+            new.difference_update(again)
+        return new
+
+    def add(self, words: list, ids: list[bytes]) -> None:
+        self.ids.update(zip(words, ids))
+        self.held_bytes += sum(map(len, words)) + sum(map(len, ids)) + self.entry_bytes * len(words)
+
+
 def small_or_plain(table: DataFrame, rows: int) -> DataFrame:
     """The table with a broadcast hint if its known row count is small, else as it is."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table

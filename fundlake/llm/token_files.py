@@ -19,16 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.llm.texts import byte_texts, slices, small_or_plain
+from fundlake.llm.texts import RecentWords, byte_texts, kept_in_worker, slices, small_or_plain
 
 END_ID = 2
 #: Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 18
 BLOCK_COLUMNS = ("shard int, block long, block_start long, first_doc long, last_doc long, doc_ids array<bigint>, "
                  "starts array<bigint>, bits int, n_ids long, ids binary")
-#: Bytes of words and ids, with their bookkeeping, that a task remembers before it starts anew.
-REMEMBERED_BYTES = 64 << 20
-_ENTRY_BYTES = 180
+#: Bytes of words and ids, with their bookkeeping, that a Python worker remembers.
+REMEMBERED_BYTES = 128 << 20
 #: Bytes of text whose new words are encoded at once.
 _SLICE_BYTES = 1 << 21
 _BETWEEN = "\x01"
@@ -96,8 +95,7 @@ class WordEncoder:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
+        self.known = RecentWords(REMEMBERED_BYTES)
         (self.between,) = self._ids(self.tokenizer, _BETWEEN)
         # Lower-case Latin words need no normalising, and each is one pre-token.
         self.for_plain = Tokenizer.from_str(tokenizer_json)
@@ -114,41 +112,38 @@ class WordEncoder:
 
     def _keep(self, pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         packed = ids.tobytes()
-        self.known.update(zip(pieces, (packed[x:y] for x, y in zip((4 * starts).tolist(), (4 * ends).tolist()))))
+        self.known.add(pieces, [packed[x:y] for x, y in zip((4 * starts).tolist(), (4 * ends).tolist())])
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; many pieces go to the tokenizer as one text."""
-        pieces = {w: _PIECE.findall(w) for w in words}
-        new = set().union(*pieces.values()).difference(self.known)
-        plain = [p for p in new if _PLAIN.fullmatch(p)]
+        # Words of plain letters are single pieces.
+        plain = [w for w in words if w.isalpha() and w.islower()]
+        pieces = {w: _PIECE.findall(w) for w in words.difference(plain)}
+        new = self.known.missing(set().union(*pieces.values()).difference(plain))
+        more = [p for p in new if _PLAIN.fullmatch(p)]
+        plain += more
         if plain:
             ids = np.array(self._ids(self.for_plain, b" ".join(plain).decode()), "<u4")
             ends = np.flatnonzero(self.last[ids]) + 1
             self._keep(plain, ids, np.append(0, ends[:-1]), ends)
-        others = [p for p in new.difference(plain) if _BETWEEN.encode() not in p]
+        others = [p for p in new.difference(more) if _BETWEEN.encode() not in p]
         if others:
             ids = np.array(self._ids(self.tokenizer, f" {_BETWEEN} ".encode().join(others).decode()), "<u4")
             cuts = np.flatnonzero(ids == self.between)
             self._keep(others, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
-        for p in new.difference(plain, others):
-            self.known[p] = np.array(self._ids(self.tokenizer, p.decode()), "<u4").tobytes()
-        for word, parts in pieces.items():
-            if len(parts) > 1:
-                self.known[word] = b"".join(map(self.known.__getitem__, parts))
-        learnt = new.union(pieces)
-        self.known_bytes += sum(map(len, learnt)) + sum(len(self.known[x]) for x in learnt) + _ENTRY_BYTES * len(learnt)
+        odd = list(new.difference(more, others))
+        self.known.add(odd, [np.array(self._ids(self.tokenizer, p.decode()), "<u4").tobytes() for p in odd])
+        several = [w for w, parts in pieces.items() if len(parts) > 1]
+        self.known.add(several, [b"".join(map(self.known.ids.__getitem__, pieces[w])) for w in several])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
         # Small letters may join with combining marks where capitals do not.
         words = [(t if b"\xcc" in t or b"\xcd" in t else t.lower()).split() for t in texts]
-        new = set().union(*words).difference(self.known)
+        new = self.known.missing(set().union(*words))
         if new:
-            if self.known_bytes > REMEMBERED_BYTES:
-                self.known, self.known_bytes = {}, 0
-                new = set().union(*words)
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return [b"".join(map(self.known.ids.__getitem__, w)) for w in words]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None = END_ID, id_col: str = "doc_id",
@@ -157,11 +152,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None = END_I
 
     ``shard`` is the number of ``bounds`` up to the document's id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, np.array(bounds, float)))
+    shared = docs.sparkSession.sparkContext.broadcast({"source": tokenizer})
+    edges = np.array(bounds, float)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, edges = WordEncoder(shared.value[0]), shared.value[1]
+        encoder = kept_in_worker(shared, WordEncoder)
         bits = id_bits(max(encoder.tokenizer.get_vocab_size(), (end_id or 0) + 1))
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         for b in batches:

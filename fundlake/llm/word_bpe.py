@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.texts import byte_texts, slices
+from fundlake.llm.texts import RecentWords, byte_texts, kept_in_worker, slices
 
 #: Bytes of text that are split into words at a time; only a single longer word is taken whole.
 RUN_BYTES = 1 << 20
-#: Bytes of words and ids, with their bookkeeping, that a task remembers before it starts anew.
-REMEMBERED_BYTES = 64 << 20
-_ENTRY_BYTES = 200
+#: Bytes of words and ids, with their bookkeeping, that a Python worker remembers.
+REMEMBERED_BYTES = 128 << 20
 # Places in a word where a pre-token ends whatever stands around: no character before or after joins across them.
 _SURE_END = re.compile(r"(?<=[0-9])(?=[!-~])|(?<=[A-Za-z一-鿿])(?=[!-/:-@\[-`{-~0-9、。，])")
 # White space beyond the ASCII characters at which words end.
@@ -64,13 +63,7 @@ class FragmentEncoder:
         self.special = {s.encode(): np.array([i], "<u4").tobytes() for s, i in special.items()}
         self.special_split = re.compile(b"(%s)" % b"|".join(map(re.escape, self.special)))
         self._read_vocabulary()
-        self.remembered_bytes = remembered_bytes
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, bytes] = dict(self.special)
-        self.known_pieces: dict[str, bytes] = {"": b""}
-        self.known_bytes = 0
+        self.words, self.pieces = RecentWords(remembered_bytes // 2), RecentWords(remembered_bytes // 2)
 
     @cached_property
     def inner(self):
@@ -143,16 +136,15 @@ class FragmentEncoder:
         """Remember the ids of new words, which consist of pieces between sure ends."""
         listed = _SURE_END.sub("\n", _WHITE_SPACE.sub("\n", b" ".join(words).decode()))
         pieces = [w.split("\n") for w in listed.split(" ")]
-        new = set(chain.from_iterable(pieces)).difference(self.known_pieces)
+        new = self.pieces.missing(set(chain.from_iterable(pieces)))
         plain = [p for p in new if p.isascii() and p.isalpha() and p.islower()]
         others = list(new.difference(plain, [""]))
         pretokens = self._pretokens(others)
         ids = self._encode_pretokens(list({*plain, *chain.from_iterable(pretokens)}))
-        learnt = {p: ids[p] for p in plain}
-        learnt.update((p, b"".join(map(ids.__getitem__, found))) for p, found in zip(others, pretokens))
-        self.known_pieces.update(learnt)
-        self.known.update((w, b"".join(map(self.known_pieces.__getitem__, p))) for w, p in zip(words, pieces))
-        self.known_bytes += len(listed) + sum(map(len, learnt.values())) + _ENTRY_BYTES * (len(words) + len(learnt))
+        self.pieces.add(["", *plain], [b"", *map(ids.__getitem__, plain)])
+        self.pieces.add(others, [b"".join(map(ids.__getitem__, found)) for found in pretokens])
+        known = self.pieces.ids
+        self.words.add(words, [known[p[0]] if len(p) == 1 else b"".join(map(known.__getitem__, p)) for p in pieces])
 
     def _runs(self, text: bytes) -> Iterator[bytes]:
         """The text in runs that end at white space or beside a special token."""
@@ -174,13 +166,12 @@ class FragmentEncoder:
 
     def _encode_runs(self, runs: list[bytes]) -> list[bytes]:
         words = [run.split() for run in runs]
-        new = set().union(*words).difference(self.known)
-        if new and self.known_bytes > self.remembered_bytes:
-            self._forget()
-            new = set().union(*words).difference(self.known)
+        new = self.words.missing({*self.special, *chain.from_iterable(words)})
+        self.words.ids.update(self.special)
+        new.difference_update(self.special)
         if new:
             self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return [b"".join(map(self.words.ids.__getitem__, w)) for w in words]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers. Words new to several texts are encoded at once."""
@@ -211,12 +202,12 @@ def encode_words(docs: DataFrame, tokenizer_json: str, special_text: bool = True
     Null and empty texts, and those of nothing but white space, have no ids. Repeated
     rows stay repeated; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast({"source": tokenizer_json})
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     names = ["doc_id", "ids", *["decoded"] * decode]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(shared.value, special_text)
+        encoder = kept_in_worker(shared, lambda source: FragmentEncoder(source, special_text))
         for b in batches:
             for part in slices(b, 2 * RUN_BYTES):
                 ids = encoder.encode(byte_texts(part.column(1)))

@@ -66,4 +66,4 @@ def test_remembered_words_are_bounded(monkeypatch):
     encoder = WordEncoder(tokenizer_json())
     for k in range(0, 20_000, 500):
         encoder.encode([b" ".join(b"w%dx" % i for i in range(k, k + 500))])
-    assert len(encoder.known) < 3_000 and encoder.known_bytes < 700_000
+    assert len(encoder.known.ids) + len(encoder.known.older) < 3_000
