@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import (audits, clusters, flows, nav, performance, profiling, timeseries,
+from fundlake.operators import (audits, aum, clusters, flows, forecast, nav, performance, profiling, timeseries,
                                 transactions)
 from fundlake.operators.ids import with_row_ids
-from fundlake.plans import history, landed_data, quality, reports, warehouse
+from fundlake.plans import history, landed_data, landed_load, quality, reports, warehouse
 from fundlake.session import fresh_work_dir
 from fundlake.sources import landed, payloads
 from fundlake.sources.raw import read_fund_tables, read_raw
@@ -67,7 +67,7 @@ def ingest_quality_summary(spark, raw_dir):
 
 
 def conform_dataset_columns(spark, raw_dir):
-    return landed_data.conform_dataset_columns(_landed(spark, raw_dir))
+    return landed_data.conform_dataset_columns(landed_data.match_files(_landed(spark, raw_dir)))
 
 
 def profile_column_types(spark, raw_dir):
@@ -75,8 +75,14 @@ def profile_column_types(spark, raw_dir):
 
 
 def _clean_landed(spark, raw_dir, dataset, clean, rejects=None):
-    """Clean a dataset's landed files; rejects and unusable files go to tables in a fresh work folder."""
-    files, work = _landed(spark, raw_dir), fresh_work_dir(spark, f"landed-{dataset}")
+    """Clean a dataset's landed files; rejects and unusable files go to tables in a fresh work folder.
+
+    The files are parsed once, into a table of that folder.
+    """
+    work = fresh_work_dir(spark, f"landed-{dataset}")
+    matched = landed_data.match_files(_landed(spark, raw_dir))
+    matched.where(F.col("dataset") == dataset).write.parquet(f"{work}/files")
+    files = spark.read.parquet(f"{work}/files")
     landed_data.unusable_files(files, dataset).write.parquet(f"{work}/unusable_files")
     if rejects:
         rejects(files).write.parquet(f"{work}/rejects")
@@ -96,6 +102,11 @@ def clean_landed_performance(spark, raw_dir):
     return _clean_landed(spark, raw_dir, "scheme_performance", landed_data.clean_landed_performance)
 
 
+def load_landed_folder(spark, raw_dir):
+    """Builds the warehouse from all landed files in a fresh work folder; returns one row per file."""
+    return landed_load.load_landed_folder(spark, _landed(spark, raw_dir), fresh_work_dir(spark, "landed-load"))
+
+
 # ---------------------------------------------------------------- payloads
 
 def payload_quarantine(spark, raw_dir):
@@ -281,6 +292,10 @@ def sip_retention(spark, raw_dir):
     return audits.sip_retention(transactions.clean_transactions(_tx(spark, raw_dir)))
 
 
+def redemption_forecast(spark, raw_dir):
+    return forecast.redemption_forecast(transactions.clean_transactions(_tx(spark, raw_dir)))
+
+
 # ---------------------------------------------------------------- performance
 
 def normalize_expense_ratios(spark, raw_dir):
@@ -304,6 +319,11 @@ def reported_returns_check(spark, raw_dir):
                                          nav.clean_nav_history(_nav(spark, raw_dir), extras=()))
 
 
+def aum_change_drivers(spark, raw_dir):
+    clean = performance.clean_performance(_perf(spark, raw_dir))
+    return aum.aum_change_drivers(warehouse.fact_aum(clean, with_ids=False), nav.clean_kept_lines(_nav(spark, raw_dir), extras=()))
+
+
 def fund_return_clusters(spark, raw_dir):
     feats = clusters.fund_features(_nav(spark, raw_dir),
                                    performance.clean_performance(_perf(spark, raw_dir)))

@@ -8,15 +8,16 @@ be used are listed, and never affect the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import NOTE_BAD_RETURNS, NOTE_OK, parse_number, strip_ws
 from fundlake.operators import nav, performance, transactions
 from fundlake.schemas import RETURN_COLUMNS
-from fundlake.sources.landed import NAV_ROLES, UNREADABLE, parse_landed_files
+from fundlake.sources.landed import NAV_ROLES, UNREADABLE, parse_landed_files, role_positions
 
-MISSING_COLUMN, LOADED = "missing_column", "loaded"
+MISSING_COLUMN, LOADED, IGNORED = "missing_column", "loaded", "ignored"
+OTHER = "other"
 
 
 def _roles(**keywords: tuple[str, ...]) -> tuple:
@@ -47,117 +48,98 @@ REQUIRED = {
 }
 
 
-def header_matcher(roles: tuple):
-    """Function from a header column to the 1-based position that each role takes, or null.
+def match_files(landed: DataFrame) -> DataFrame:
+    """Every landed file parsed once, with its dataset, whether it can be used, and its columns' positions.
 
-    A role takes a header equal to its name or keywords, in order; failing that,
-    the first that contains a keyword. It never takes one that an earlier role has.
+    ``dataset`` is one of those with known roles, else other. ``use`` is ignored, unreadable,
+    missing_column or loaded. ``at`` maps each role to the 1-based position of its header.
+    The functions below take this table; jobs that use it several times store it first.
     """
-
-    def match(header: list[str] | None) -> list[int | None]:
-        names = [h.lower().replace("_", " ").replace("-", " ").strip() for h in header or ()]
-        free, found = list(range(len(names))), []
-        for _, name, keywords in roles:
-            at = next((i for word in (name, *keywords) for i in free if names[i] == word), None)
-            if at is None:
-                at = next((i for word in keywords for i in free if word in names[i]), None)
-            if at is not None:
-                free.remove(at)
-            found.append(None if at is None else at + 1)
-        return found
-
-    return F.udf(match, "array<int>", useArrow=False)
-
-
-def _dataset(files: DataFrame) -> Column:
-    name = F.regexp_replace(F.lower("dataset"), r"\.csv$", "")
-    return F.when(F.col("role") != "other", F.col("role")).when(
-        name.isin("investor_transactions", "scheme_performance"), name)
-
-
-def _matched(landed: DataFrame, dataset: str) -> DataFrame:
-    """Parsed files of one dataset with the header position of each role, and whether the file can be used."""
     files = parse_landed_files(landed)
-    files = files.where(_dataset(files) == dataset)
-    roles = DATASET_ROLES[dataset]
-    files = files.withColumn("_at", header_matcher(roles)("header"))
-    files = files.withColumn("at", F.struct(*[F.get("_at", F.lit(i)).alias(r[0]) for i, r in enumerate(roles)]))
-    complete = F.forall(F.array(*[F.col("at")[r] for r in REQUIRED[dataset]]), lambda i: i.isNotNull())
-    return files.withColumn("use", F.when(F.col("status") == UNREADABLE, UNREADABLE)
-                            .when(~complete, MISSING_COLUMN).otherwise(LOADED))
-
-
-def unusable_files(landed: DataFrame, dataset: str) -> DataFrame:
+    name = F.regexp_replace(F.lower("dataset"), r"\.csv$", "")
+    named = F.when(F.col("role") != OTHER, F.col("role")).when(
+        name.isin("investor_transactions", "scheme_performance"), name).otherwise(OTHER)
+    at, complete = F.lit(None).cast("map<string,int>"), F.lit(True)
+    for dataset, roles in DATASET_ROLES.items():
+        here = F.col("dataset") == dataset
+        found = F.map_from_arrays(F.array(*[F.lit(role) for role, _, _ in roles]), role_positions(F.col("header"), roles))
+        at = F.when(here, found).otherwise(at)
+        complete = F.when(here, F.forall(F.array(*map(F.lit, REQUIRED[dataset])), lambda r: F.col("at")[r].isNotNull())
+                          ).otherwise(complete)
+    use = (F.when(F.col("dataset") == OTHER, IGNORED).when(F.col("status") == UNREADABLE, UNREADABLE)
+           .when(~complete, MISSING_COLUMN).otherwise(LOADED))
+    return (files.withColumn("dataset", named).withColumn("at", at).withColumn("use", use)
+            .select("file_id", "path", "landed_at", "dataset", "use", "at", "header", "rows", "n_records"))
+
+
+def unusable_files(files: DataFrame, dataset: str) -> DataFrame:
     """(file_id, path, reason) of the dataset's files that give no rows: unreadable or missing_column."""
-    return _matched(landed, dataset).where(F.col("use") != LOADED).select("file_id", "path", F.col("use").alias("reason"))
+    return files.where((F.col("dataset") == dataset) & (F.col("use") != LOADED)).select(
+        "file_id", "path", F.col("use").alias("reason"))
 
 
-def conform_dataset_columns(landed: DataFrame) -> DataFrame:
+def conform_dataset_columns(files: DataFrame) -> DataFrame:
     """Header chosen for each role of the readable transaction, performance and master files.
 
     ``blocking`` marks a required role that no header plays.
     """
-    found = None
-    for dataset in ("investor_transactions", "scheme_performance", "fund_master"):
-        roles = [F.struct(F.lit(role).alias("role"), F.col("at")[role].alias("i"),
-                          F.lit(role in REQUIRED[dataset]).alias("required")) for role, _, _ in DATASET_ROLES[dataset]]
-        rows = (_matched(landed, dataset).where(F.col("use") != UNREADABLE)
-                .select("file_id", "header", F.inline(F.array(*roles)))
-                .select("file_id", "role", F.get("header", F.col("i") - 1).alias("header"),
-                        (F.col("required") & F.col("i").isNull()).alias("blocking")))
-        found = rows if found is None else found.unionByName(rows)
-    return found
-
-
-def _records(landed: DataFrame, dataset: str) -> DataFrame:
-    """One row per record of the usable files, with a text column per role."""
-    files = _matched(landed, dataset).where(F.col("use") == LOADED)
-    rows = files.select("file_id", "landed_at", "header", "at", F.posexplode("rows").alias("n", "cells"))
+    required = F.lit(False)
+    for dataset, roles in REQUIRED.items():
+        required = F.when(F.col("dataset") == dataset, F.col("role").isin(*roles)).otherwise(required)
+    readable = files.where(~F.col("dataset").isin(OTHER, "nav_history") & (F.col("use") != UNREADABLE))
+    return readable.select("file_id", "dataset", "header", F.explode("at").alias("role", "i")).select(
+        "file_id", "role", F.get("header", F.col("i") - 1).alias("header"), (required & F.col("i").isNull()).alias("blocking"))
+
+
+def dataset_records(files: DataFrame, dataset: str) -> DataFrame:
+    """One row per record of the dataset's usable files, with a text column per role."""
+    usable = files.where((F.col("dataset") == dataset) & (F.col("use") == LOADED))
+    rows = usable.select("file_id", "landed_at", "header", "at", F.posexplode("rows").alias("n", "cells"))
     return rows.select("file_id", (F.col("n") + 1).cast("long").alias("line_no"), "landed_at", "header", "at", "cells",
                        *[F.get("cells", F.col("at")[role] - 1).alias(role) for role, _, _ in DATASET_ROLES[dataset]])
 
 
-def _nav_records(landed: DataFrame) -> DataFrame:
-    return _records(landed, "nav_history").withColumnsRenamed({"code": "amfi_code", "date": "nav_date"})
+def _nav_records(files: DataFrame) -> DataFrame:
+    return dataset_records(files, "nav_history").withColumnsRenamed({"code": "amfi_code", "date": "nav_date"})
 
 
-def clean_landed_nav(landed: DataFrame) -> DataFrame:
+def clean_landed_nav(files: DataFrame) -> DataFrame:
     """Daily NAV per fund from all usable NAV files; the record landed last wins its day.
 
     ``file_id`` names the file of an observed day and is null on days filled in.
     """
-    valid = nav.valid_nav_lines(_nav_records(landed), extras=("landed_at",))
+    valid = nav.valid_nav_lines(_nav_records(files), extras=("landed_at",))
     last = F.max_by(F.struct("nav", "file_id"), F.struct("landed_at", "file_id", "line_no")).alias("k")
     kept = valid.groupBy("amfi_code", "date").agg(last).select("amfi_code", "date", "k.*")
     return nav.fill_days(kept).select("amfi_code", "date", "nav", F.when(F.col("observed"), F.col("file_id")).alias("file_id"))
 
 
-def landed_nav_rejects(landed: DataFrame) -> DataFrame:
+def landed_nav_rejects(files: DataFrame) -> DataFrame:
     """(file_id, record_no, reason) of the NAV records that fail a rule."""
-    return nav.nav_rejects(_nav_records(landed)).withColumnRenamed("line_no", "record_no")
+    return nav.nav_rejects(_nav_records(files)).withColumnRenamed("line_no", "record_no")
 
 
-def _transaction_records(landed: DataFrame) -> DataFrame:
-    return _records(landed, "investor_transactions").drop("landed_at", "header", "at", "cells")
+def _transaction_records(files: DataFrame) -> DataFrame:
+    return dataset_records(files, "investor_transactions").drop("landed_at", "header", "at", "cells")
 
 
-def clean_landed_transactions(landed: DataFrame) -> DataFrame:
+def clean_landed_transactions(files: DataFrame) -> DataFrame:
     """Cleaned records of all usable transaction files; equal records stay separate."""
-    return transactions.clean_transactions(_transaction_records(landed)).withColumnRenamed("line_no", "record_no")
+    return transactions.clean_transactions(_transaction_records(files)).withColumnRenamed("line_no", "record_no")
 
 
-def landed_transaction_rejects(landed: DataFrame) -> DataFrame:
+def landed_transaction_rejects(files: DataFrame) -> DataFrame:
     """(file_id, record_no, reason) of the transaction records that fail a rule."""
-    return transactions.transaction_rejects(_transaction_records(landed)).withColumnRenamed("line_no", "record_no")
+    return transactions.transaction_rejects(_transaction_records(files)).withColumnRenamed("line_no", "record_no")
 
 
-def clean_landed_performance(landed: DataFrame) -> DataFrame:
+def clean_landed_performance(files: DataFrame) -> DataFrame:
     """Every record of all usable performance files; columns a file lacks are null.
 
     The note looks at the return columns that the file has, whatever their
     horizon: those whose header speaks of a return or a percentage.
     """
-    records = _records(landed, "scheme_performance")
+    records = dataset_records(files, "scheme_performance")
     returns = F.filter(F.arrays_zip("header", "cells", F.sequence(F.lit(1), F.size("header")).alias("i")), lambda x: (
         F.lower(x["header"]).rlike("return|%") & (x["i"] != F.col("at")["expense_ratio"])))
     bad = F.exists(returns, lambda x: parse_number(x["cells"]).isNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.rules import strip_ws
 from fundlake.operators.ids import with_row_ids
-from fundlake.sources.landed import NAV_ROLES, UNREADABLE, parse_landed_files, resolve_roles
+from fundlake.sources.landed import NAV_ROLES, UNREADABLE, parse_landed_files, role_positions
 
 NO_MASTER = "fund_master dataset not found; expected file name like fund_master.csv."
 NO_MASTER_CODE = "Could not detect an AMFI/scheme code column in fund_master."
@@ -53,7 +53,7 @@ def ingest_quality_summary(landed: DataFrame) -> DataFrame:
     last = (readable.where(F.col("role").isin("fund_master", "nav_history")).groupBy("role")
             .agg(F.max(F.struct("path", "file_id"))["file_id"].alias("file_id")))
     picked = readable.join(last, ["role", "file_id"], "left_semi").select("role", "header", "rows")
-    (_, code_idx), = resolve_roles(F.col("header"), NAV_ROLES[:1])
+    code_idx = role_positions(F.col("header"), NAV_ROLES[:1])[0]
     picked = picked.withColumn("_ci", code_idx)
     codes = (picked.where(F.col("_ci").isNotNull())
              .select("role", F.explode("rows").alias("r"), "_ci")

@@ -116,43 +116,29 @@ NAV_ROLES = (
 )
 
 
-def _role_score(h: Column, canonical: str, keywords: tuple[str, ...]) -> Column:
-    """0.. for an exact match (canonical first, then keywords), 100.. for a
-    keyword contained in the header, null for no match."""
-    exact = None
-    for i, term in enumerate((canonical, *keywords)):
-        cond = h == F.lit(term)
-        exact = F.when(cond, F.lit(i)) if exact is None else exact.when(cond, F.lit(i))
-    contained = None
-    for i, kw in enumerate(keywords):
-        cond = h.contains(F.lit(kw))
-        contained = (F.when(cond, F.lit(100 + i)) if contained is None
-                     else contained.when(cond, F.lit(100 + i)))
-    return F.coalesce(exact, contained)
-
-
-def _scorer(canonical: str, keywords: tuple[str, ...], taken: tuple[Column, ...]):
-    def score(h: Column, i: Column) -> Column:
-        s = _role_score(h, canonical, keywords)
-        for t in taken:
-            s = F.when(F.coalesce(i + 1 != t, F.lit(True)), s)
-        return F.struct(s.alias("s"), (i + 1).alias("i"))
-    return score
-
-
-def resolve_roles(header: Column, roles=NAV_ROLES) -> list[tuple[str, Column]]:
-    """For each role in order, the 1-based index of the header that plays it (or
-    null), never reusing a header an earlier role took."""
-    norm = F.transform(header, _norm_header)
-    taken: list[Column] = []
-    out = []
-    for role, canonical, keywords in roles:
-        scored = F.filter(F.transform(norm, _scorer(canonical, keywords, tuple(taken))),
-                          lambda x: x["s"].isNotNull())
-        best = F.array_min(scored)["i"]
-        taken.append(best)
-        out.append((role, best))
-    return out
+def role_positions(header: Column, roles=NAV_ROLES) -> Column:
+    """Array of the 1-based position of the header that plays each role, null where none does.
+
+    Roles choose in order and never take a header that an earlier one has: first one equal
+    to the canonical name or a keyword, failing that one that contains a keyword.
+    """
+    names = F.transform(header, _norm_header)
+    wanted = F.array(*[F.struct(F.array(*map(F.lit, (canonical, *keywords))).alias("equal"),
+                                F.array(*map(F.lit, keywords)).cast("array<string>").alias("within"))
+                       for _, canonical, keywords in roles])
+
+    def choose(taken: Column, role: Column) -> Column:
+        def rank(name: Column, i: Column) -> Column:
+            equal = F.array_position(role["equal"], name)
+            within = F.array_position(F.transform(role["within"], lambda word: name.contains(word)), True)
+            free = ~F.coalesce(F.array_contains(taken, i + 1), F.lit(False))
+            place = F.when(equal > 0, equal).when(within > 0, within + F.size(role["equal"]))
+            return F.struct(F.when(free, place).alias("place"), (i + 1).alias("i"))
+
+        fit = F.filter(F.transform(names, rank), lambda x: x["place"].isNotNull())
+        return F.concat(taken, F.array(F.array_min(fit)["i"]))
+
+    return F.aggregate(wanted, F.array().cast("array<int>"), choose)
 
 
 def conform_columns(landed: DataFrame) -> DataFrame:
@@ -160,8 +146,8 @@ def conform_columns(landed: DataFrame) -> DataFrame:
     ``missing`` marks a role no header plays."""
     files = parse_landed_files(landed).where(
         (F.col("role") == "nav_history") & (F.col("status") != UNREADABLE))
-    picks = resolve_roles(F.col("header"))
-    rows = F.array(*[F.struct(F.lit(role).alias("role"), idx.alias("idx")) for role, idx in picks])
+    rows = F.arrays_zip(F.array(*[F.lit(role) for role, _, _ in NAV_ROLES]).alias("role"),
+                        role_positions(F.col("header")).alias("idx"))
     exploded = files.select("file_id", "header", F.inline(rows))
     header = F.when(F.col("idx").isNotNull(), F.element_at("header", F.col("idx")))
     return exploded.select("file_id", "role", header.alias("header"),

@@ -22,8 +22,8 @@ FILES = [
 
 @pytest.fixture(scope="module")
 def landed(spark):
-    return spark.createDataFrame(FILES,
-                                 "file_id long, path string, landed_at timestamp_ntz, content string")
+    return landed_data.match_files(
+        spark.createDataFrame(FILES, "file_id long, path string, landed_at timestamp_ntz, content string"))
 
 
 def rows(df):
