@@ -35,6 +35,9 @@ from fundlake.schemas import (FACT_TABLES, MASTER_ATTRIBUTES, RETURN_COLUMNS, TA
 from fundlake.session import checkpoint_root, is_missing
 from fundlake.sources.raw import read_fund_tables
 
+#: Largest number of codes that are broadcast; more are joined by shuffle.
+BROADCAST_CODES = 200_000
+
 # ---------------------------------------------------------------- facts
 
 
@@ -147,6 +150,7 @@ class StarInputs:
     clean_tx: DataFrame
     clean_perf: DataFrame
     nav_valid: DataFrame = field(repr=False)
+    raw: dict[str, DataFrame] = field(repr=False)
 
     @classmethod
     def from_raw(cls, raw: dict[str, DataFrame]) -> "StarInputs":
@@ -154,7 +158,7 @@ class StarInputs:
         return cls(master=raw["fund_master"], clean_nav=clean_nav_history(nav_raw, extras=("source",)),
                    clean_tx=clean_transactions(raw["investor_transactions"]),
                    clean_perf=clean_performance(raw["scheme_performance"]),
-                   nav_valid=valid_nav_lines(nav_raw, extras=()))
+                   nav_valid=valid_nav_lines(nav_raw, extras=()), raw=raw)
 
     def fact_dates(self) -> DataFrame:
         """All fact dates, from the cheapest source of each."""
@@ -163,10 +167,27 @@ class StarInputs:
                 .union(self.clean_perf.select("date")))
 
     def fact_codes(self) -> DataFrame:
-        """Codes that any fact carries (fact_aum's codes are a subset of performance's)."""
-        return (self.nav_valid.select("amfi_code")
-                .union(self.clean_tx.select("amfi_code"))
-                .union(self.clean_perf.select("amfi_code")))
+        """Codes that a fact carries and the master lacks; only the lines of such codes are cleaned."""
+        listed = fund_attributes(self.master).select("amfi_code")
+        prices = valid_nav_lines(lines_of_other_codes(self.raw["nav_history"], listed), extras=())
+        trades = clean_transactions(lines_of_other_codes(self.raw["investor_transactions"], listed))
+        # The cleaner drops no performance line, and fact_aum's codes are among them.
+        snapshots = self.raw["scheme_performance"].select(clean_code("amfi_code").alias("amfi_code"))
+        return prices.select("amfi_code").union(trades.select("amfi_code")).union(snapshots).distinct()
+
+
+def lines_of_other_codes(raw: DataFrame, listed: DataFrame) -> DataFrame:
+    """Raw lines whose code is not in ``listed.amfi_code``.
+
+    The codes are compared once each. If those left over are few, they are broadcast, so
+    that the lines are filtered where they are read.
+    """
+    checkpoint_root(raw.sparkSession)
+    code = clean_code("amfi_code")
+    others = (raw.select(code.alias("amfi_code")).distinct().join(listed, "amfi_code", "left_anti")
+              .select(F.col("amfi_code").alias("_other")).checkpoint())
+    few = others.count() <= BROADCAST_CODES
+    return raw.join(F.broadcast(others) if few else others, code == F.col("_other"), "left_semi")
 
 
 def report_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:

@@ -1,14 +1,16 @@
 """The incremental NAV merge ends equal to the full cleaner, whatever the batching."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlake.operators.nav import clean_nav_history
 from fundlake.schemas import RAW_SCHEMAS
 from fundlake.sources.raw import read_raw
-from fundlake.streaming.nav_merge import (incremental_nav_merge, last_commit, stored_clean_nav,
-                                          stored_nav_rejects)
+from fundlake.streaming.nav_merge import (incremental_nav_merge, last_commit, merge_nav_lines, stored_clean_nav,
+                                          stored_nav_rejects, stream_nav_to_clean)
 from fundlake.operators.nav import nav_rejects
 
 
@@ -17,7 +19,7 @@ def _same(a, b):
     assert b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("batch_files", [700, 5000])
+@pytest.mark.parametrize("batch_files", [1500, 5000])
 def test_equals_full_clean(spark, sf01, tmp_dir, batch_files):
     raw = read_raw(spark, sf01, "nav_history")
     got = incremental_nav_merge(spark, raw, f"{tmp_dir}/store", batch_files=batch_files)
@@ -75,14 +77,57 @@ def test_empty_store_reads_empty(spark, tmp_dir):
     assert stored_clean_nav(spark, f"{tmp_dir}/none").count() == 0
 
 
-def test_only_touched_buckets_are_written(spark, tmp_dir):
+def test_only_touched_buckets_and_years_are_written(spark, tmp_dir):
     codes = [f"F{i}" for i in range(30)]
-    first = [(1, i, c, "10", "01-01-2024") for i, c in enumerate(codes)]
-    raw = _lines(spark, first)
-    incremental_nav_merge(spark, raw, f"{tmp_dir}/s")
+    first = [(1, 10 * i + k, c, "10", f"0{k + 1}-06-{y}") for i, c in enumerate(codes) for k, y in enumerate((2021, 2022, 2024))]
+    incremental_nav_merge(spark, _lines(spark, first), f"{tmp_dir}/s")
     before = last_commit(spark, f"{tmp_dir}/s")
-    more = _lines(spark, first + [(2, 0, "F3", "12", "03-01-2024"), (3, 0, "F3", "bad", "04-01-2024")])
+    more = _lines(spark, first + [(2, 0, "F3", "12", "05-06-2024"), (3, 0, "F3", "bad", "06-06-2024")])
     _same(incremental_nav_merge(spark, more, f"{tmp_dir}/s", batch_files=1), clean_nav_history(more))
     after = last_commit(spark, f"{tmp_dir}/s")
-    changed = {b for b, written_by in after.buckets.items() if before.buckets[b] != written_by}
-    assert after.number == 2 and len(changed) == 1 and after.buckets.keys() == before.buckets.keys()
+    changed = {part for part, written_by in after.parts.items() if before.parts[part] != written_by}
+    assert after.number == 2 and after.parts.keys() == before.parts.keys()
+    # The fund's bucket in the line's year, and the bucket's spans.
+    assert len({b for b, _ in changed}) == 1 and {y for _, y in changed} == {0, 2024}
+
+
+def test_a_new_day_of_all_funds_leaves_old_years_untouched(spark, tmp_dir):
+    codes = [f"F{i}" for i in range(30)]
+    first = [(1, 10 * i + k, c, "10", f"01-06-{y}") for i, c in enumerate(codes) for k, y in enumerate(range(2018, 2025))]
+    incremental_nav_merge(spark, _lines(spark, first), f"{tmp_dir}/s")
+    more = _lines(spark, first + [(2, i, c, "11", "02-06-2024") for i, c in enumerate(codes)])
+    _same(incremental_nav_merge(spark, more, f"{tmp_dir}/s"), clean_nav_history(more))
+    parts = last_commit(spark, f"{tmp_dir}/s").parts
+    assert {y for (_, y), written_by in parts.items() if written_by == 1} == {0, 2024}
+
+
+@pytest.mark.parametrize("seed", [4])
+def test_lines_over_many_years_in_any_order(spark, tmp_dir, seed):
+    """Made-up funds with gaps of years, merged file by file in shuffled order."""
+    rng = random.Random(seed)
+    rows = [(f, n, rng.choice("ABC"), str(rng.randrange(1, 90)), f"{rng.choice((1, 15, 31)):02}-{rng.choice((1, 12)):02}-{rng.randrange(2015, 2025)}")
+            for f in range(6) for n in range(4)]
+    order = rng.sample(range(6), 6)
+    for number, f in enumerate(order):
+        batch = _lines(spark, [r for r in rows if r[0] == f])
+        merge_nav_lines(batch, f"{tmp_dir}/s", number, last_commit(spark, f"{tmp_dir}/s"))
+        seen = _lines(spark, [r for r in rows if r[0] in order[:number + 1]])
+        if number in (2, 5):
+            _same(stored_clean_nav(spark, f"{tmp_dir}/s"), clean_nav_history(seen))
+
+
+def test_stream_of_files_in_shuffled_order_with_a_restart(spark, sf001, tmp_dir):
+    raw = read_raw(spark, sf001, "nav_history")
+    parts = raw.withColumn("part", F.pmod(F.xxhash64("file_id"), F.lit(6)))
+    args = (f"{tmp_dir}/in/*", f"{tmp_dir}/s", f"{tmp_dir}/ck", 1)
+    for some in ((4, 0), (5, 2), (1, 3, 4)):  # part 4 lands twice
+        for part in some:
+            parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in/{part}")
+        found = stream_nav_to_clean(spark, *args)
+    _same(found, clean_nav_history(raw))
+    _same(stored_nav_rejects(spark, f"{tmp_dir}/s"), nav_rejects(raw))
+    # The newest batch run again, as after a stop before it was noted down.
+    number = last_commit(spark, f"{tmp_dir}/s").number
+    merge_nav_lines(raw.where("file_id % 2 = 0"), f"{tmp_dir}/s", number, last_commit(spark, f"{tmp_dir}/s", before=number))
+    merge_nav_lines(raw, f"{tmp_dir}/s", number, last_commit(spark, f"{tmp_dir}/s", before=number))
+    _same(stored_clean_nav(spark, f"{tmp_dir}/s"), clean_nav_history(raw))
