@@ -38,11 +38,12 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _relink(links: DataFrame, larger: bool) -> DataFrame:
     """Link each node's larger (or smaller) neighbours to its smallest neighbour.
 
-    The smallest neighbour comes from a grouped minimum and a join, so a node
-    with very many neighbours is never gathered in one place.
+    The smallest neighbour comes from a grouped minimum and a join. The minimum is stored
+    first: Spark splits a join at a node with very many neighbours only if both
+    sides come straight from a shuffle.
     """
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else links
-    least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")).checkpoint()
     met = both.join(least, "u")
     if larger:
         return met.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -70,5 +71,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return now.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = state
-        wide = _relink(now, larger=True).mapInArrow(_forest, "u long, v long")
-        now = _relink(wide.distinct(), larger=False).checkpoint()
+        wide = _relink(now, larger=True).mapInArrow(_forest, "u long, v long").distinct().checkpoint()
+        now = _relink(wide, larger=False).checkpoint()

@@ -252,7 +252,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(fingerprint_links(distinct.select("fp"), max_bits, group_rows))
     rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    classes = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that Spark can split the join at a very large class.
+    classes = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     labels = rooted.join(classes, "root").select("fp", "root", "component_id")
     return marked.join(labels, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id",
