@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import (audits, aum, clusters, flows, forecast, nav, performance, profiling, timeseries,
-                                transactions)
+from fundlake.operators import (audits, aum, clusters, flows, forecast, house_names, nav, performance, profiling,
+                                timeseries, transactions)
 from fundlake.operators.ids import with_row_ids
 from fundlake.plans import history, landed_data, landed_load, quality, reports, warehouse
 from fundlake.session import fresh_work_dir
@@ -158,6 +158,10 @@ def profile_distinct_values(spark, raw_dir):
     return profiling.profile_distinct_values(_master(spark, raw_dir))
 
 
+def house_name_variants(spark, raw_dir):
+    return house_names.house_name_variants(_master(spark, raw_dir))
+
+
 def code_length_histogram(spark, raw_dir):
     return profiling.code_length_histogram(_master(spark, raw_dir))
 
