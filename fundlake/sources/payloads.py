@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fundlake.functions.rules import parse_date, parse_number, strip_ws
 from fundlake.sources.nav_json import OK, read_payloads
 
-#: More different element keys than this mean that the elements are not NAV entries.
-MAX_KEYS = 1_000
+#: Element keys that become columns of the flattened table; rarer ones share a map column.
+KEY_COLUMNS = 1_000
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
@@ -38,27 +38,34 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     return payloads.join(bad, "fetch_id").select("fetch_id", "scheme_code", "fetched_at", "status", "body")
 
 
-def element_keys(valid: DataFrame) -> list[str]:
-    """Sorted union of element keys over all ok payloads: the columns of the flattened table."""
+def element_keys(valid: DataFrame, most: int = KEY_COLUMNS) -> tuple[list[str], bool]:
+    """Sorted keys of the elements of all ok payloads, and whether they are all.
+
+    Of more than ``most`` keys, those in the most payloads are taken, then the first by name.
+    """
     keys = (valid.where(F.col("status") == OK)
             .select(F.explode(F.array_distinct(F.flatten(
                 F.transform("elements", lambda e: F.map_keys(e))))).alias("k"))
-            .distinct().limit(MAX_KEYS + 1).collect())
-    if len(keys) > MAX_KEYS:
-        raise ValueError(f"the payloads' elements have over {MAX_KEYS} different keys")
-    return sorted(r["k"] for r in keys)
+            .groupBy("k").count().orderBy(F.desc("count"), "k").limit(most + 1).collect())
+    return sorted(r["k"] for r in keys[:most]), len(keys) <= most
 
 
-def nav_payload_flatten(payloads: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def nav_payload_flatten(payloads: DataFrame, keys: list[str] | None = None, key_columns: int = KEY_COLUMNS) -> DataFrame:
     """One row per element of every ok payload: fetch_id, trimmed amfi_code,
-    0-based position, then one text column per element key (sorted)."""
+    0-based position, then one text column per element key (sorted).
+
+    If there are more than ``key_columns`` keys, the rarer ones and their values are in the map
+    column ``other_keys``, so that an odd payload stops nothing.
+    """
     valid = validate_payloads(payloads)
-    keys = element_keys(valid) if keys is None else sorted(keys)
+    keys, complete = element_keys(valid, key_columns) if keys is None else (sorted(keys), True)
     rows = valid.where(F.col("status") == OK).select(
         "fetch_id", strip_ws("scheme_code").alias("amfi_code"),
         F.posexplode("elements").alias("position", "e"))
-    return rows.select("fetch_id", "amfi_code", F.col("position").cast("long"),
-                       *[F.col("e")[k].alias(k) for k in keys])
+    columns = [F.col("e")[k].alias(k) for k in keys]
+    if not complete:
+        columns.append(F.map_filter("e", lambda k, _: ~F.array_contains(F.lit(keys), k)).alias("other_keys"))
+    return rows.select("fetch_id", "amfi_code", F.col("position").cast("long"), *columns)
 
 
 def _best_entry(elements: Column) -> Column:
