@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import (audits, aum, clusters, flows, forecast, house_names, nav, performance, profiling,
                                 timeseries, transactions)
 from fundlake.operators.ids import with_row_ids
-from fundlake.plans import history, landed_data, landed_load, quality, reports, warehouse
+from fundlake.plans import history, landed_data, landed_load, quality, refresh, reports, warehouse
 from fundlake.session import fresh_work_dir
 from fundlake.sources import landed, payloads
 from fundlake.sources.raw import read_fund_tables, read_raw
@@ -385,6 +385,15 @@ def clean_load_warehouse(spark, raw_dir):
     return run(spark, raw_dir, fresh_work_dir(spark, "exports"), fresh_work_dir(spark, "warehouse"))
 
 
+def warehouse_refresh(spark, raw_dir):
+    """Loads all but the newest tenth of each raw table's files into a fresh store, then those; returns what each load did."""
+    store = fresh_work_dir(spark, "warehouse-refresh")
+    halves = {name: refresh.split_newest_files(df) for name, df in read_fund_tables(spark, raw_dir).items()}
+    for load in (0, 1):
+        refresh.refresh_warehouse(spark, {name: half[load] for name, half in halves.items()}, store)
+    return refresh.refresh_report(spark, store)
+
+
 def dim_fund_history(spark, raw_dir, commits: int = 3):
     """Merge the master's files into a fresh stored history, in about ``commits`` commits."""
     master = _master(spark, raw_dir)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -62,20 +63,20 @@ def fact_nav(clean_nav: DataFrame, with_ids: bool = True) -> DataFrame:
         nav_id.alias("nav_id"), "amfi_code", "date_id", "nav", "source")
 
 
-def fact_transactions(clean_tx: DataFrame, with_ids: bool = True) -> DataFrame:
-    """Transaction fact with date key; double submissions stay as separate rows."""
+def fact_transactions(clean_tx: DataFrame, with_ids: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Transaction fact with date key, and the columns ``keep`` of the input; double submissions stay as separate rows."""
     base = clean_tx.select(
-        "amfi_code", date_key("transaction_date").alias("date_id"), "transaction_type", "amount",
+        *keep, "amfi_code", date_key("transaction_date").alias("date_id"), "transaction_type", "amount",
         "units", "price", "state", "kyc_status", "investor_id")
     return with_row_ids(base, "transaction_id") if with_ids else base
 
 
-def fact_performance(clean_perf: DataFrame, with_ids: bool = True) -> DataFrame:
+def fact_performance(clean_perf: DataFrame, with_ids: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Performance fact: six horizons, ratio, AUM and ``anomaly_flag`` (1 when the
-    ratio is flagged or any return is missing)."""
+    ratio is flagged or any return is missing), and the columns ``keep`` of the input."""
     flag = (F.col("expense_ratio_flag") | (F.col("performance_note") != "ok")).cast("int")
     base = clean_perf.select(
-        "amfi_code", date_key("date").alias("date_id"), *RETURN_COLUMNS, "expense_ratio", "aum",
+        *keep, "amfi_code", date_key("date").alias("date_id"), *RETURN_COLUMNS, "expense_ratio", "aum",
         flag.alias("anomaly_flag"))
     return with_row_ids(base, "performance_id") if with_ids else base
 

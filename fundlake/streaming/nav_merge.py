@@ -71,11 +71,11 @@ def last_commit(spark: SparkSession, store: str, before: int | None = None) -> C
                   {(r["bucket"], r["year"]): r["written_by"] for r in rows if r["bucket"] is not None})
 
 
-def _bucket() -> Column:
+def fund_bucket() -> Column:
     return F.pmod(F.xxhash64("amfi_code"), F.lit(BUCKETS)).cast("int")
 
 
-def _read_parts(spark: SparkSession, store: str, table: str, parts: dict[tuple[int, int], int],
+def read_parts(spark: SparkSession, store: str, table: str, parts: dict[tuple[int, int], int],
                 schema: T.StructType | str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)
@@ -83,14 +83,14 @@ def _read_parts(spark: SparkSession, store: str, table: str, parts: dict[tuple[i
         f"{batch_folder(f'{store}/{table}', by)}/bucket={b}/year={y}" for (b, y), by in sorted(parts.items())])
 
 
-def _write_parts(df: DataFrame, year: Column, store: str, table: str, commit: int) -> None:
+def write_parts(df: DataFrame, year: Column, store: str, table: str, commit: int) -> None:
     # Rebalancing gives each part few files, and splits one that is large.
-    (df.withColumn("bucket", _bucket()).withColumn("year", year).hint("rebalance", "bucket", "year")
+    (df.withColumn("bucket", fund_bucket()).withColumn("year", year).hint("rebalance", "bucket", "year")
      .write.mode("overwrite").partitionBy("bucket", "year").parquet(batch_folder(f"{store}/{table}", commit)))
 
 
 def _days(spark: SparkSession, store: str, commit: Commit) -> DataFrame:
-    return _read_parts(spark, store, "days", {k: by for k, by in commit.parts.items() if k[1] != _NO_YEAR}, DAY_SCHEMA)
+    return read_parts(spark, store, "days", {k: by for k, by in commit.parts.items() if k[1] != _NO_YEAR}, DAY_SCHEMA)
 
 
 def stored_clean_nav(spark: SparkSession, store: str) -> DataFrame:
@@ -146,12 +146,12 @@ def merge_nav_lines(batch: DataFrame, store: str, number: int, last: Commit, las
     checkpoint_root(spark)
     write_batch(nav_rejects(batch), f"{store}/rejects", number)
     new = dedupe_keep_last(valid_nav_lines(batch)).select(*DAY_SCHEMA.fieldNames()).checkpoint()
-    buckets = [r[0] for r in new.select(_bucket()).distinct().collect()]
-    spans = _read_parts(spark, store, "spans", {(b, _NO_YEAR): last.parts[b, _NO_YEAR] for b in buckets
+    buckets = [r[0] for r in new.select(fund_bucket()).distinct().collect()]
+    spans = read_parts(spark, store, "spans", {(b, _NO_YEAR): last.parts[b, _NO_YEAR] for b in buckets
                                                 if (b, _NO_YEAR) in last.parts}, SPAN_SCHEMA)
     redo = years_to_redo(new, spans).checkpoint()
-    cells = [tuple(r) for r in redo.select(_bucket(), F.explode("redo")).distinct().collect()]
-    stored = _read_parts(spark, store, "days", {c: last.parts[c] for c in cells if c in last.parts}, DAY_SCHEMA)
+    cells = [tuple(r) for r in redo.select(fund_bucket(), F.explode("redo")).distinct().collect()]
+    stored = read_parts(spark, store, "days", {c: last.parts[c] for c in cells if c in last.parts}, DAY_SCHEMA)
     stored = stored.join(redo, "amfi_code", "left")
     redone = F.coalesce(F.array_contains("redo", F.year("date")), F.lit(False))
     observed = dedupe_keep_last(stored.where(redone & F.col("file_id").isNotNull()).drop("redo").unionByName(new))
@@ -162,8 +162,8 @@ def merge_nav_lines(batch: DataFrame, store: str, number: int, last: Commit, las
     kept_spans = spans.join(redo, "amfi_code", "left").where(
         ~F.coalesce(F.array_contains("redo", F.col("in_year")), F.lit(False))).drop("redo")
     if cells:
-        _write_parts(days, F.year("date"), store, "days", number)
-        _write_parts(kept_spans.unionByName(new_spans), F.lit(_NO_YEAR), store, "spans", number)
+        write_parts(days, F.year("date"), store, "days", number)
+        write_parts(kept_spans.unionByName(new_spans), F.lit(_NO_YEAR), store, "spans", number)
     parts = {**last.parts, **dict.fromkeys([*cells, *((b, _NO_YEAR) for b in buckets)], number)}
     marker = [(last_file_id, b, y, by) for (b, y), by in parts.items()] or [(last_file_id, None, None, None)]
     write_batch(spark.createDataFrame(marker, COMMIT_SCHEMA).coalesce(1), f"{store}/_commits", number)
