@@ -137,3 +137,20 @@ SELECT amfi_code, date,
 FROM ({FUND_DAILY_RETURNS_SQL})
 WINDOW w AS (PARTITION BY amfi_code ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 """
+
+NAV_OUTLIER_DAYS_SQL = f"""
+WITH placed AS (
+  SELECT amfi_code, date, nav, row_number() OVER w AS place, count(*) OVER (PARTITION BY amfi_code) AS n,
+         abs(nav / lag(nav) OVER w - 1) AS move
+  FROM ({DEDUPE_KEEP_LAST_SQL}) WINDOW w AS (PARTITION BY amfi_code ORDER BY date)),
+usual AS (SELECT amfi_code, greatest(median(move), 0.0001) AS usual FROM placed GROUP BY amfi_code),
+near AS (
+  SELECT a.amfi_code, a.date, a.nav, median(b.nav) AS expected_nav
+  FROM placed a JOIN placed b ON b.amfi_code = a.amfi_code
+   AND b.place - greatest(1, least(a.place - 2, a.n - 4)) BETWEEN 0 AND 4
+  WHERE a.n >= 5 GROUP BY ALL),
+scored AS (SELECT near.*, (nav / expected_nav - 1) / usual AS raw_score FROM near JOIN usual USING (amfi_code)),
+market AS (SELECT date, CASE WHEN count(*) >= 10 THEN median(raw_score) ELSE 0 END AS market FROM scored GROUP BY date)
+SELECT amfi_code, date, nav, expected_nav, raw_score - market AS score FROM scored JOIN market USING (date)
+WHERE least(raw_score, raw_score - market) > 10 OR greatest(raw_score, raw_score - market) < -10
+"""

@@ -6,6 +6,8 @@ drops copies of files landed twice (double submissions on other lines stay).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ def normalize_kyc_statuses(raw: DataFrame) -> DataFrame:
             .withColumn("kyc_label", kyc_label("kyc_status")))
 
 
-def transaction_lines(raw: DataFrame) -> DataFrame:
-    """Distinct lines with every cleaned column plus the first reject reason
-    (bad_date, missing_type, bad_amount) or null for a kept line."""
+def transaction_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct lines with every cleaned column, the raw columns ``keep`` and the first reject
+    reason (bad_date, missing_type, bad_amount) or null for a kept line."""
     date, amount = parse_date("transaction_date"), parse_number("amount")
     reason = (F.when(date.isNull(), F.lit(BAD_DATE))
               .when(is_blank("transaction_type"), F.lit(MISSING_TYPE))
@@ -45,13 +47,13 @@ def transaction_lines(raw: DataFrame) -> DataFrame:
         transaction_type_label("transaction_type").alias("transaction_type"),
         kyc_label("kyc_status").alias("kyc_status"), "state",
         clean_code("amfi_code").alias("amfi_code"), "investor_id",
-        parse_number("units").alias("units"), parse_number("price").alias("price"),
+        parse_number("units").alias("units"), parse_number("price").alias("price"), *keep,
         reason.alias("reason"))
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Kept lines: real date, positive amount, present type; labels and numbers parsed."""
-    return keep_rows(transaction_lines(raw), F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+def clean_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Kept lines: real date, positive amount, present type; labels and numbers parsed, raw columns ``keep`` as they are."""
+    return keep_rows(transaction_lines(raw, keep), F.col("reason").isNull()).select(*CLEAN_COLUMNS, *keep)
 
 
 def transaction_rejects(raw: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import (audits, aum, clusters, flows, forecast, house_names, nav, performance, profiling,
-                                timeseries, transactions)
+from fundlake.operators import (audits, aum, backtest, clusters, file_summaries, flows, forecast, house_names, nav, outliers,
+                                performance, profiling, timeseries, transactions)
 from fundlake.operators.ids import with_row_ids
-from fundlake.plans import history, landed_data, landed_load, quality, refresh, reports, warehouse
+from fundlake.plans import history, landed_audit, landed_data, landed_load, quality, refresh, reports, warehouse
 from fundlake.session import fresh_work_dir
 from fundlake.sources import landed, payloads
 from fundlake.sources.raw import read_fund_tables, read_raw
@@ -107,6 +107,11 @@ def load_landed_folder(spark, raw_dir):
     return landed_load.load_landed_folder(spark, _landed(spark, raw_dir), fresh_work_dir(spark, "landed-load"))
 
 
+def incremental_constraint_audit(spark, raw_dir):
+    """Key-rule violations after every landed file, from counts stored in a fresh work folder."""
+    return landed_audit.incremental_constraint_audit(spark, _landed(spark, raw_dir), fresh_work_dir(spark, "landed-audit"))
+
+
 # ---------------------------------------------------------------- payloads
 
 def payload_quarantine(spark, raw_dir):
@@ -242,6 +247,14 @@ def max_drawdown_by_fund(spark, raw_dir):
     return timeseries.max_drawdown_by_fund(_nav(spark, raw_dir))
 
 
+def nav_outlier_days(spark, raw_dir):
+    return outliers.nav_outlier_days(nav.clean_kept_lines(_nav(spark, raw_dir), extras=()))
+
+
+def sip_backtest(spark, raw_dir):
+    return backtest.sip_backtest(nav.clean_kept_lines(_nav(spark, raw_dir), extras=()))
+
+
 # ---------------------------------------------------------------- transactions
 
 def normalize_transaction_types(spark, raw_dir):
@@ -296,6 +309,13 @@ def sip_retention(spark, raw_dir):
     return audits.sip_retention(transactions.clean_transactions(_tx(spark, raw_dir)))
 
 
+def sketch_profile_by_file(spark, raw_dir):
+    """Stores one summary per transaction file in a fresh work folder and profiles the history from those."""
+    path = fresh_work_dir(spark, "file-summaries")
+    file_summaries.summarise_files(_tx(spark, raw_dir)).write.parquet(path)
+    return file_summaries.profile_summaries(spark.read.parquet(path))
+
+
 def redemption_forecast(spark, raw_dir):
     return forecast.redemption_forecast(transactions.clean_transactions(_tx(spark, raw_dir)))
 

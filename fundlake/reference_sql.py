@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from fundlake.operators.nav_sql import (CLEAN_NAV_HISTORY_SQL, DEDUPE_KEEP_LAST_SQL,
                                         DROP_INVALID_ROWS_SQL, FUND_DAILY_RETURNS_SQL,
-                                        NAV_DUPLICATE_CONFLICTS_SQL, NAV_GAP_SUMMARY_SQL,
+                                        NAV_DUPLICATE_CONFLICTS_SQL, NAV_GAP_SUMMARY_SQL, NAV_OUTLIER_DAYS_SQL,
                                         NAV_REJECTS_SQL, ROLLING_NAV_VOLATILITY_SQL)
 from fundlake.plans.warehouse_sql import (CLEAN_PERFORMANCE_SQL, CLEAN_TRANSACTIONS_SQL, REPORT_SQL,
                                           TRANSACTION_REJECTS_SQL)
@@ -22,6 +22,7 @@ REFERENCE_SQL: dict[str, str] = {
     "nav_rejects": NAV_REJECTS_SQL,
     "nav_duplicate_conflicts": NAV_DUPLICATE_CONFLICTS_SQL,
     "nav_gap_summary": NAV_GAP_SUMMARY_SQL,
+    "nav_outlier_days": NAV_OUTLIER_DAYS_SQL,
     "fund_daily_returns": FUND_DAILY_RETURNS_SQL,
     "rolling_nav_volatility": ROLLING_NAV_VOLATILITY_SQL,
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,

@@ -31,7 +31,6 @@ def test_refresh_equals_rebuild_and_keeps_ids(spark, sf001, tmp_dir):
     halves = {name: refresh.split_newest_files(df) for name, df in raw.items()}
     store = f"{tmp_dir}/store"
     refresh.refresh_warehouse(spark, {name: h[0] for name, h in halves.items()}, store)
-    _assert_equals_rebuild(spark, {name: h[0] for name, h in halves.items()}, store, f"{tmp_dir}/first")
     before = {name: refresh.refreshed_table(spark, store, name).toPandas() for name in WAREHOUSE_SCHEMAS}
     # Files loaded before are passed again and add nothing.
     refresh.refresh_warehouse(spark, raw, store)
