@@ -6,6 +6,8 @@
   stream of NAV payload files.
 * :mod:`fundlake.streaming.transactions` streams landed transaction files into
   the cleaned transaction table (exactly once per line) and into monthly flows.
+* :mod:`fundlake.streaming.landed_transactions` cleans landed CSV files of
+  transactions, whatever their header spelling, into one stored table.
 
 The streams use the Structured Streaming file source and ``foreachBatch``
 sinks whose writes are keyed by batch id (see :mod:`fundlake.streaming.store`).
