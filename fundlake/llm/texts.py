@@ -66,9 +66,9 @@ class RecentWords:
     def __init__(self, most_bytes: int):
         self.most_bytes, self.ids, self.older, self.held_bytes = most_bytes, {}, {}, 0
 
-    def missing(self, words: set) -> set:
-        """The words not held. All others stay in ``ids`` until the next call."""
-        if self.held_bytes > self.most_bytes // 2:
+    def missing(self, words: set, together: bool = False) -> set:
+        """The words not held. All others stay in ``ids`` until the next call that is not ``together`` with this one."""
+        if not together and self.held_bytes > self.most_bytes // 2:
             self.older, self.ids, self.held_bytes = self.ids, {}, 0
         new = words.difference(self.ids)
         again = new.intersection(self.older) if self.older else ()

@@ -119,7 +119,7 @@ class WordEncoder:
         # Words of plain letters are single pieces.
         plain = [w for w in words if w.isalpha() and w.islower()]
         pieces = {w: _PIECE.findall(w) for w in words.difference(plain)}
-        new = self.known.missing(set().union(*pieces.values()).difference(plain))
+        new = self.known.missing(set().union(*pieces.values()).difference(plain), together=True)
         more = [p for p in new if _PLAIN.fullmatch(p)]
         plain += more
         if plain:

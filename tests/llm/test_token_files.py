@@ -67,3 +67,15 @@ def test_remembered_words_are_bounded(monkeypatch):
     for k in range(0, 20_000, 500):
         encoder.encode([b" ".join(b"w%dx" % i for i in range(k, k + 500))])
     assert len(encoder.known.ids) + len(encoder.known.older) < 3_000
+
+
+def test_words_stay_known_while_a_text_is_encoded():
+    """Words and their pieces fill the memory again and again, with words of earlier texts among new ones."""
+    encoder = WordEncoder(tokenizer_json())
+    encoder.known.most_bytes = 40_000
+    draw = random.Random(1)
+    for i in range(300):
+        # Invented words: many that come again, and a new one of several pieces.
+        text = " ".join(["und", *(f"w{draw.randrange(150)}" for _ in range(40)), f"new{i}-x{i}"])
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == expected
