@@ -27,6 +27,11 @@ PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Everything from the first space, or from a 'T' right after a digit, is a time of day.
 _T_TIME_OF_DAY = r"(?<=[0-9])T.*$"
 
+# The usual forms of codes, numbers and dates, which need no trimming or folding.
+_USUAL_CODE = r"^[0-9A-Za-z]+\z"
+_USUAL_NUMBER = r"^\d{1,15}(\.\d{1,15})?\z"
+_USUAL_DATE = r"^\d\d-\d\d-(?!0000)\d{4}\z"
+
 # Accepted date shapes after folding '/' and '.' to '-': day-month-year,
 # year-month-day and day-monthname-year; a four-digit year other than 0000.
 _DATE_DMY = r"^\d{1,2}-\d{1,2}-(?!0000)\d{4}$"
@@ -85,7 +90,8 @@ def blank_to_null(c: Column | str) -> Column:
 
 def clean_code(c: Column | str) -> Column:
     """Scheme code as trimmed text; blank becomes null. Case and suffixes are kept."""
-    return blank_to_null(strip_ws(c))
+    c = _col(c)
+    return F.when(c.rlike(_USUAL_CODE), c).otherwise(blank_to_null(strip_ws(c)))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -95,10 +101,11 @@ def is_blank(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Plain finite decimal text to double; anything else (NaN, inf, 1,000, 12%) is null."""
+    c = _col(c)
     t = strip_ws(c)
     v = t.try_cast("double")
     finite = (F.abs(v) != F.lit(float("inf")))
-    return F.when(t.rlike(PLAIN_NUMBER) & finite, v)
+    return F.when(c.rlike(_USUAL_NUMBER), c.try_cast("double")).when(t.rlike(PLAIN_NUMBER) & finite, v)
 
 
 def parse_date(c: Column | str) -> Column:
@@ -107,11 +114,14 @@ def parse_date(c: Column | str) -> Column:
     Drops a time of day, folds '/' and '.' to '-', then tries d-M-yyyy,
     yyyy-M-d and d-MMM-yyyy (English month abbreviation, any case).
     """
+    c = _col(c)
+    usual = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2))
     day = F.substring_index(strip_ws(c), " ", 1)
     day = F.when(day.contains("T"), F.regexp_replace(day, _T_TIME_OF_DAY, "")).otherwise(day)
     t = F.translate(day, "/.", "--")
     return (
-        F.when(t.rlike(_DATE_DMY), F.try_to_date(t, "d-M-yyyy"))
+        F.when(c.rlike(_USUAL_DATE), usual.try_cast("date"))
+        .when(t.rlike(_DATE_DMY), F.try_to_date(t, "d-M-yyyy"))
         .when(t.rlike(_DATE_YMD), F.try_to_date(t, "yyyy-M-d"))
         .when(t.rlike(_DATE_DMONY), F.try_to_date(t, "d-MMM-yyyy"))
     )

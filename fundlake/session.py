@@ -12,7 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +61,16 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/fundlake-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str = "rows") -> DataFrame:
+    """The rows of ``df``, computed once: written to a new table under the shared checkpoint root and read from there.
+
+    Takes a fraction of the disk space of ``DataFrame.checkpoint``, and readers fetch only the columns they need.
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_missing(error: AnalysisException) -> bool:
     """True if a read failed because nothing is at its path, and for no other reason."""
     return error.getCondition() == "PATH_NOT_FOUND"

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from fundlake.operators.nav import dedupe_keep_last, nav_rejects, valid_nav_lines
 from fundlake.schemas import CLEAN_NAV, NAV_EXTRAS, RAW_SCHEMAS
-from fundlake.session import checkpoint_root
+from fundlake.session import stored as store_rows
 from fundlake.streaming.store import BATCH, batch_folder, latest_batch, read_batches, write_batch
 
 DAY_SCHEMA = T.StructType([
@@ -143,13 +143,12 @@ def redo_days(observed: DataFrame, spans: DataFrame, redo: DataFrame) -> DataFra
 def merge_nav_lines(batch: DataFrame, store: str, number: int, last: Commit, last_file_id: int | None = None) -> None:
     """Fold raw NAV lines into the store as commit ``number``, on top of commit ``last``."""
     spark = batch.sparkSession
-    checkpoint_root(spark)
     write_batch(nav_rejects(batch), f"{store}/rejects", number)
-    new = dedupe_keep_last(valid_nav_lines(batch)).select(*DAY_SCHEMA.fieldNames()).checkpoint()
+    new = store_rows(dedupe_keep_last(valid_nav_lines(batch)).select(*DAY_SCHEMA.fieldNames()), "new-nav")
     buckets = [r[0] for r in new.select(fund_bucket()).distinct().collect()]
     spans = read_parts(spark, store, "spans", {(b, _NO_YEAR): last.parts[b, _NO_YEAR] for b in buckets
                                                 if (b, _NO_YEAR) in last.parts}, SPAN_SCHEMA)
-    redo = years_to_redo(new, spans).checkpoint()
+    redo = store_rows(years_to_redo(new, spans), "years-to-redo")
     cells = [tuple(r) for r in redo.select(fund_bucket(), F.explode("redo")).distinct().collect()]
     stored = read_parts(spark, store, "days", {c: last.parts[c] for c in cells if c in last.parts}, DAY_SCHEMA)
     stored = stored.join(redo, "amfi_code", "left")
