@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.nav import clean_kept_lines
 from fundlake.operators.timeseries import daily_returns_from_kept, max_drawdown
+from fundlake.session import stored
 
 FEATURES = ("avg_return_1y", "avg_return_3y", "volatility", "max_drawdown")
 
 
 def fund_features(raw_nav: DataFrame, clean_perf: DataFrame) -> DataFrame:
     """One row per fund with the four profile features (nulls where unknown)."""
-    kept = clean_kept_lines(raw_nav, extras=())
+    # Volatility and drawdown both read the kept lines.
+    kept = stored(clean_kept_lines(raw_nav, extras=()).select("amfi_code", "date", "nav"), "kept-nav")
     vol = (daily_returns_from_kept(kept).groupBy("amfi_code")
            .agg((F.stddev_samp("daily_return") * F.sqrt(F.lit(365.0))).alias("volatility")))
     dd = max_drawdown(kept).select("amfi_code", "max_drawdown")
@@ -37,6 +39,8 @@ def fund_features(raw_nav: DataFrame, clean_perf: DataFrame) -> DataFrame:
 
 def fund_return_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Assign each fund to one of ``k`` peer clusters; returns the features too."""
+    # Every step of the fit reads the features, one row per fund.
+    features = stored(features, "fund-features")
     means = features.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
     filled = features.fillna({c: float(means[c] or 0.0) for c in FEATURES})
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(filled)
