@@ -2,7 +2,7 @@
 
 A global ``row_number()`` window moves the whole table into one task. Instead
 the rows are (optionally) range-partitioned and sorted, tagged with their
-partition and position, and checkpointed so that partition contents are fixed.
+partition and position, and stored so that partition contents are fixed.
 Each partition's count (one small row per partition) gives a cumulative
 offset, and ``id = offset + position + 1``. With an ordering the id is the row's
 global rank, so a rerun on the same input gives the same assignment whatever
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.session import checkpoint_root
+from fundlake.session import stored
 
 
 def with_row_ids(df: DataFrame, id_col: str, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -25,13 +25,11 @@ def with_row_ids(df: DataFrame, id_col: str, order_by: Sequence[str] | None = No
     ``order_by`` makes the ids the rank in that order (ties are broken by position);
     without it ids follow the current partitioning, which is cheaper.
     """
-    checkpoint_root(df.sparkSession)
     base = df
     if order_by:
         base = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = (base.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = stored(base.withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_pos", F.monotonically_increasing_id()), "row-ids")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0"))
     # One row per partition: a single small window is fine here.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

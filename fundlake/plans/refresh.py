@@ -29,7 +29,7 @@ from fundlake.operators.performance import clean_performance
 from fundlake.operators.transactions import clean_transactions
 from fundlake.plans.warehouse import conform_to_schema, dim_date, fact_performance, fact_transactions
 from fundlake.schemas import MASTER_ATTRIBUTES, TABLE_IDS, WAREHOUSE_SCHEMAS
-from fundlake.session import checkpoint_root
+from fundlake.session import checkpoint_root, stored
 from fundlake.streaming.nav_merge import DAY_SCHEMA, fund_bucket, last_commit, merge_nav_lines, read_parts, write_parts
 from fundlake.streaming.store import BATCH, batch_folder, latest_batch, read_batches, write_batch
 
@@ -110,7 +110,7 @@ def _keep_ids(now: DataFrame, before: DataFrame, name: str, keys: list[str], cou
     """
     row_id = TABLE_IDS[name]
     had = before.select(*keys, row_id, F.struct(*_values(name)).alias("_had"))
-    both = now.join(had, keys, "left").withColumn("_has", F.struct(*_values(name))).checkpoint()
+    both = stored(now.join(had, keys, "left").withColumn("_has", F.struct(*_values(name))), "kept-ids")
     new = F.col(row_id).isNull()
     n = both.agg(F.count_if(new).alias("added"), F.count_if(~new & ~F.col("_has").eqNullSafe(F.col("_had"))).alias("changed")).first()
     fresh = with_row_ids(both.where(new).select(*now.columns), row_id).withColumn(row_id, F.col(row_id) + count)
