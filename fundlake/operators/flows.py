@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import PURCHASE_LABELS
-from fundlake.session import checkpoint_root
+from fundlake.session import stored
 
 _TYPED = ("SIP", "LUMPSUM", "REDEMPTION")
 
@@ -121,10 +121,9 @@ def investor_xirr(clean_tx: DataFrame, latest_nav: DataFrame) -> DataFrame:
     no NAV or no rate in (-0.99, 10) fits; with several, the one nearest 0. Both
     inputs are stored first, as holdings and flows both need them.
     """
-    checkpoint_root(clean_tx.sparkSession)
-    lines = holding_lines(clean_tx).select("investor_id", "amfi_code", "transaction_date", "transaction_type",
-                                           "units", "amount").checkpoint()
-    latest = latest_nav.checkpoint()
+    lines = stored(holding_lines(clean_tx).select("investor_id", "amfi_code", "transaction_date", "transaction_type",
+                                                  "units", "amount"), "holding-lines")
+    latest = stored(latest_nav, "latest-nav")
     valuation = latest.agg(F.max("date")).first()[0]
     buys = F.col("transaction_type").isin(*PURCHASE_LABELS)
     traded = lines.select("investor_id", F.col("transaction_date").alias("d"),
