@@ -33,7 +33,7 @@ from fundlake.operators.performance import clean_performance
 from fundlake.operators.transactions import clean_transactions
 from fundlake.schemas import (FACT_TABLES, MASTER_ATTRIBUTES, RETURN_COLUMNS, TABLE_IDS,
                               WAREHOUSE_SCHEMAS)
-from fundlake.session import checkpoint_root, is_missing
+from fundlake.session import checkpoint_root, is_missing, stored
 from fundlake.sources.raw import read_fund_tables
 
 #: Largest number of codes that are broadcast; more are joined by shuffle.
@@ -183,10 +183,9 @@ def lines_of_other_codes(raw: DataFrame, listed: DataFrame) -> DataFrame:
     The codes are compared once each. If those left over are few, they are broadcast, so
     that the lines are filtered where they are read.
     """
-    checkpoint_root(raw.sparkSession)
     code = clean_code("amfi_code")
-    others = (raw.select(code.alias("amfi_code")).distinct().join(listed, "amfi_code", "left_anti")
-              .select(F.col("amfi_code").alias("_other")).checkpoint())
+    others = stored(raw.select(code.alias("amfi_code")).distinct().join(listed, "amfi_code", "left_anti")
+                    .select(F.col("amfi_code").alias("_other")), "other-codes")
     few = others.count() <= BROADCAST_CODES
     return raw.join(F.broadcast(others) if few else others, code == F.col("_other"), "left_semi")
 
@@ -279,14 +278,13 @@ def build_star_schema(spark: SparkSession, raw: dict[str, DataFrame], root: str)
     checkpoint_root(spark)
     performance = clean_performance(raw["scheme_performance"])
     facts = {
-        "fact_nav": fact_nav(clean_nav_history(raw["nav_history"], extras=("source",)).checkpoint()),
+        "fact_nav": fact_nav(stored(clean_nav_history(raw["nav_history"], extras=("source",)), "clean-nav")),
         "fact_transactions": fact_transactions(clean_transactions(raw["investor_transactions"])),
         "fact_performance": fact_performance(performance),
         "fact_aum": fact_aum(performance),
     }
     counts = [(name, _counted_write(conform_to_schema(df, name), root, name)) for name, df in facts.items()]
-    stored = [read_table(spark, root, name).select("amfi_code", "date_id") for name in facts]
-    keys = reduce(DataFrame.unionByName, stored)
+    keys = reduce(DataFrame.unionByName, [read_table(spark, root, name).select("amfi_code", "date_id") for name in facts])
     dates = keys.select(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("date"))
     dimensions = {"dim_date": dim_date(dates), "dim_fund": dim_fund(raw["fund_master"], performance, keys)}
     counts += [(name, _counted_write(conform_to_schema(df, name), root, name)) for name, df in dimensions.items()]
