@@ -21,6 +21,12 @@ def test_dates_accepted(spark):
     assert got == [dt.date(2024, 2, 3)] * 8
 
 
+def test_usual_forms_and_their_padded_ones_agree(spark):
+    for rule, text in ((R.parse_date, "03-02-2024"), (R.parse_number, "12.5"), (R.clean_code, "100347")):
+        usual, *padded = _apply(spark, rule, [text, f"{text}\n", f" {text}", f"\u00a0{text}\t"])
+        assert usual is not None and padded == [usual] * 3
+
+
 def test_dates_rejected(spark):
     got = _apply(spark, R.parse_date, ["31-02-2024", "03-02-24", "junk", None, "", "00-01-2024",
                                        "01-01-0000", "2024-13-01", "03-Fbr-2024"])
