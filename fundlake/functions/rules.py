@@ -34,7 +34,7 @@ _USUAL_DATE = r"^\d\d-\d\d-(?!0000)\d{4}\z"
 
 # Accepted date shapes after folding '/' and '.' to '-': day-month-year,
 # year-month-day and day-monthname-year; a four-digit year other than 0000.
-_DATE_DMY = r"^\d{1,2}-\d{1,2}-(?!0000)\d{4}$"
+_DATE_DMY = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
 _DATE_YMD = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"
 _DATE_DMONY = r"^\d{1,2}-[A-Za-z]{3}-(?!0000)\d{4}$"
 
@@ -116,13 +116,12 @@ def parse_date(c: Column | str) -> Column:
     """
     c = _col(c)
     usual = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2))
-    day = F.substring_index(strip_ws(c), " ", 1)
-    day = F.when(day.contains("T"), F.regexp_replace(day, _T_TIME_OF_DAY, "")).otherwise(day)
+    day = F.regexp_replace(F.substring_index(strip_ws(c), " ", 1), _T_TIME_OF_DAY, "")
     t = F.translate(day, "/.", "--")
+    year_first = F.regexp_replace(t, _DATE_DMY, "$3-$2-$1")
     return (
         F.when(c.rlike(_USUAL_DATE), usual.try_cast("date"))
-        .when(t.rlike(_DATE_DMY), F.try_to_date(t, "d-M-yyyy"))
-        .when(t.rlike(_DATE_YMD), F.try_to_date(t, "yyyy-M-d"))
+        .when(year_first.rlike(_DATE_YMD), year_first.try_cast("date"))
         .when(t.rlike(_DATE_DMONY), F.try_to_date(t, "d-MMM-yyyy"))
     )
 

@@ -54,13 +54,13 @@ def coerce_numeric(raw: DataFrame) -> DataFrame:
 def nav_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
     """Every raw line (copies included) with normalised code, date and NAV and a
     reject reason: the first of missing_code, bad_date, bad_nav that applies."""
-    code, date, nav = clean_code("amfi_code"), parse_date("nav_date"), parse_number("nav")
-    reason = (F.when(code.isNull(), F.lit(MISSING_CODE))
-              .when(date.isNull(), F.lit(BAD_DATE))
-              .when(F.coalesce(nav <= 0, F.lit(True)), F.lit(BAD_NAV)))
-    cols = [*_LINE, code.alias("amfi_code"), date.alias("date"), nav.alias("nav")]
-    cols += extras
-    return raw.select(*cols, reason.alias("reason"))
+    # Parsed first, judged in a second step: rules written twice make one step too large to be compiled.
+    parsed = raw.select(*_LINE, clean_code("amfi_code").alias("amfi_code"), parse_date("nav_date").alias("date"),
+                        parse_number("nav").alias("nav"), *extras)
+    reason = (F.when(F.col("amfi_code").isNull(), F.lit(MISSING_CODE))
+              .when(F.col("date").isNull(), F.lit(BAD_DATE))
+              .when(F.coalesce(F.col("nav") <= 0, F.lit(True)), F.lit(BAD_NAV)))
+    return parsed.withColumn("reason", reason)
 
 
 def valid_nav_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:

@@ -154,7 +154,8 @@ def merge_nav_lines(batch: DataFrame, store: str, number: int, last: Commit, las
     stored = stored.join(redo, "amfi_code", "left")
     redone = F.coalesce(F.array_contains("redo", F.year("date")), F.lit(False))
     observed = dedupe_keep_last(stored.where(redone & F.col("file_id").isNotNull()).drop("redo").unionByName(new))
-    observed = observed.select(*DAY_SCHEMA.fieldNames())
+    # Both the days and the spans are made from these.
+    observed = store_rows(observed.select(*DAY_SCHEMA.fieldNames()), "observed-nav")
     days = stored.where(~redone).drop("redo").unionByName(redo_days(observed, spans, redo))
     new_spans = observed.groupBy("amfi_code", F.year("date").alias("in_year")).agg(
         F.min("date").alias("first"), F.max("date").alias("last"), F.max_by("nav", "date").alias("nav"))
