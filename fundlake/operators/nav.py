@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import clean_code, parse_date, parse_number
-from fundlake.operators.rows import keep_rows
+from fundlake.operators.rows import distinct_lines, keep_rows
 from fundlake.schemas import NAV_EXTRAS
 
 MISSING_CODE = "missing_code"
@@ -31,24 +31,27 @@ BAD_NAV = "bad_nav"
 
 _LINE = ("file_id", "line_no")
 
+#: Among so many groups the lines of one fund and day are dealt before the last one is found.
+_SHARES = 64
+
 
 def _line_order() -> Column:
     return F.struct("file_id", "line_no")
 
 
-def normalize_codes(raw: DataFrame) -> DataFrame:
+def normalize_codes(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Trimmed scheme code per distinct NAV line; blank becomes null."""
-    return raw.select(*_LINE, clean_code("amfi_code").alias("amfi_code")).distinct()
+    return distinct_lines(raw.select(*_LINE, clean_code("amfi_code").alias("amfi_code")), tasks)
 
 
-def parse_dates(raw: DataFrame) -> DataFrame:
+def parse_dates(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Raw ``nav_date`` text and its parsed date per distinct NAV line."""
-    return raw.select(*_LINE, "nav_date").distinct().withColumn("date", parse_date("nav_date"))
+    return distinct_lines(raw.select(*_LINE, "nav_date"), tasks).withColumn("date", parse_date("nav_date"))
 
 
-def coerce_numeric(raw: DataFrame) -> DataFrame:
+def coerce_numeric(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Raw ``nav`` text and its numeric value per distinct NAV line (zero and negatives kept)."""
-    return raw.select(*_LINE, "nav").distinct().withColumn("nav_value", parse_number("nav"))
+    return distinct_lines(raw.select(*_LINE, "nav"), tasks).withColumn("nav_value", parse_number("nav"))
 
 
 def nav_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
@@ -68,25 +71,32 @@ def valid_nav_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataF
     return keep_rows(nav_lines(raw, extras), F.col("reason").isNull()).drop("reason")
 
 
-def drop_invalid_rows(raw: DataFrame) -> DataFrame:
+def drop_invalid_rows(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct valid NAV lines: (file_id, line_no, amfi_code, date, nav)."""
-    return valid_nav_lines(raw, extras=()).distinct()
+    return distinct_lines(valid_nav_lines(raw, extras=()), tasks)
 
 
-def nav_rejects(raw: DataFrame) -> DataFrame:
+def nav_rejects(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Quarantine: distinct NAV lines that fail a rule, with the first failing reason."""
     lines = nav_lines(raw, extras=()).select(*_LINE, "reason")
-    return keep_rows(lines, F.col("reason").isNotNull()).distinct()
+    return distinct_lines(keep_rows(lines, F.col("reason").isNotNull()), tasks)
 
 
-def dedupe_keep_last(valid: DataFrame) -> DataFrame:
+def dedupe_keep_last(valid: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (amfi_code, date): the line with the greatest (file_id, line_no).
 
     Copies of a line are identical, so they never compete. All non-key columns
     of the input ride along in the kept struct.
+
+    With ``tasks``, so many tasks share the lines, and then the funds: each fund ends up whole and sorted by date
+    in one task, as later steps by fund need it. A fund and day with very many lines is first reduced in shares.
     """
     keep = [c for c in valid.columns if c not in ("amfi_code", "date")]
     kept = F.max_by(F.struct(*keep), _line_order()).alias("k")
+    if tasks:
+        shares = valid.withColumn("_share", F.pmod(F.xxhash64(*_LINE), F.lit(_SHARES)))
+        valid = (shares.repartition(tasks, "amfi_code", "date", "_share").groupBy("amfi_code", "date", "_share").agg(kept)
+                 .select("amfi_code", "date", "k.*").repartition(tasks, "amfi_code"))
     return valid.groupBy("amfi_code", "date").agg(kept).select("amfi_code", "date", "k.*")
 
 
@@ -119,11 +129,11 @@ def forward_fill(dense: DataFrame, value: str = "nav") -> DataFrame:
     return dense.select("amfi_code", "date", F.last(value, ignorenulls=True).over(w).alias(value))
 
 
-def clean_kept_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
+def clean_kept_lines(raw: DataFrame, extras: Sequence[str] = NAV_EXTRAS, tasks: int | None = None) -> DataFrame:
     """Valid lines reduced to the last line per fund and day, with line ids (and the
     named ``extras``). Jobs name only those that they need: the kept struct cannot be pruned after the aggregate, so
     leaving the extras out keeps them out of the scan and the shuffle."""
-    return dedupe_keep_last(valid_nav_lines(raw, extras=extras))
+    return dedupe_keep_last(valid_nav_lines(raw, extras=extras), tasks)
 
 
 def densify_kept(kept: DataFrame, with_observed: bool = False) -> DataFrame:
@@ -138,13 +148,13 @@ def densify_kept(kept: DataFrame, with_observed: bool = False) -> DataFrame:
 
 
 def clean_nav_history(raw: DataFrame, with_observed: bool = False,
-                      extras: Sequence[str] = NAV_EXTRAS) -> DataFrame:
+                      extras: Sequence[str] = NAV_EXTRAS, tasks: int | None = None) -> DataFrame:
     """Full NAV cleaner: valid lines, last line per fund-day, every calendar day
     filled and NAV carried forward, extra columns kept on observed days.
 
     An input without valid lines gives an empty table of the same schema.
     """
-    return densify_kept(clean_kept_lines(raw, extras), with_observed=with_observed)
+    return densify_kept(clean_kept_lines(raw, extras, tasks), with_observed=with_observed)
 
 
 def nav_duplicate_conflicts(raw: DataFrame) -> DataFrame:

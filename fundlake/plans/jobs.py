@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import (audits, aum, backtest, clusters, file_summaries, flows, forecast, house_names, nav, outliers,
                                 performance, profiling, timeseries, transactions)
 from fundlake.operators.ids import with_row_ids
+from fundlake.operators.rows import tasks_for
 from fundlake.plans import history, landed_audit, landed_data, landed_load, quality, refresh, reports, warehouse
 from fundlake.session import fresh_work_dir
 from fundlake.sources import landed, payloads
@@ -190,32 +191,39 @@ def approx_code_distinct_count(spark, raw_dir):
 # ---------------------------------------------------------------- NAV cleaning
 
 def normalize_codes(spark, raw_dir):
-    return nav.normalize_codes(_nav(spark, raw_dir))
+    raw = _nav(spark, raw_dir)
+    return nav.normalize_codes(raw, tasks_for(raw))
 
 
 def parse_dates(spark, raw_dir):
-    return nav.parse_dates(_nav(spark, raw_dir))
+    raw = _nav(spark, raw_dir)
+    return nav.parse_dates(raw, tasks_for(raw))
 
 
 def coerce_numeric(spark, raw_dir):
-    return nav.coerce_numeric(_nav(spark, raw_dir))
+    raw = _nav(spark, raw_dir)
+    return nav.coerce_numeric(raw, tasks_for(raw))
 
 
 def drop_invalid_rows(spark, raw_dir):
-    return nav.drop_invalid_rows(_nav(spark, raw_dir))
+    raw = _nav(spark, raw_dir)
+    return nav.drop_invalid_rows(raw, tasks_for(raw))
 
 
 def nav_rejects(spark, raw_dir):
     """Quarantine of the NAV cleaner: each distinct failing line with its first reason."""
-    return nav.nav_rejects(_nav(spark, raw_dir))
+    raw = _nav(spark, raw_dir)
+    return nav.nav_rejects(raw, tasks_for(raw))
 
 
 def dedupe_keep_last(spark, raw_dir):
-    return nav.dedupe_keep_last(nav.drop_invalid_rows(_nav(spark, raw_dir)))
+    raw = _nav(spark, raw_dir)
+    tasks = tasks_for(raw)
+    return nav.dedupe_keep_last(nav.drop_invalid_rows(raw, tasks), tasks)
 
 
 def densify_calendar(spark, raw_dir):
-    return nav.densify_calendar(nav.dedupe_keep_last(nav.drop_invalid_rows(_nav(spark, raw_dir))))
+    return nav.densify_calendar(dedupe_keep_last(spark, raw_dir))
 
 
 def forward_fill(spark, raw_dir):
@@ -224,7 +232,8 @@ def forward_fill(spark, raw_dir):
 
 def clean_nav_history(spark, raw_dir):
     """Cleaned NAV history in export order (fund, then date)."""
-    return nav.clean_nav_history(_nav(spark, raw_dir)).orderBy("amfi_code", "date")
+    raw = _nav(spark, raw_dir)
+    return nav.clean_nav_history(raw, tasks=tasks_for(raw)).orderBy("amfi_code", "date")
 
 
 def nav_duplicate_conflicts(spark, raw_dir):
