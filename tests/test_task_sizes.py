@@ -31,3 +31,7 @@ def _check(spark, folder, monkeypatch, job, expected):
 
 def test_forward_fill(spark, folder, monkeypatch):
     _check(spark, folder, monkeypatch, jobs.forward_fill, FUNDS * DAYS)
+
+
+def test_parse_dates(spark, folder, monkeypatch):
+    _check(spark, folder, monkeypatch, jobs.parse_dates, FUNDS * DAYS)
