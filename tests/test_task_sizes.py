@@ -33,5 +33,9 @@ def test_forward_fill(spark, folder, monkeypatch):
     _check(spark, folder, monkeypatch, jobs.forward_fill, FUNDS * DAYS)
 
 
+def test_drop_invalid_rows(spark, folder, monkeypatch):
+    _check(spark, folder, monkeypatch, jobs.drop_invalid_rows, FUNDS * DAYS)
+
+
 def test_parse_dates(spark, folder, monkeypatch):
     _check(spark, folder, monkeypatch, jobs.parse_dates, FUNDS * DAYS)
