@@ -36,9 +36,9 @@ def daily_returns_from_kept(kept: DataFrame) -> DataFrame:
             .select("amfi_code", F.col("_day").alias("date"), "nav", ret.alias("daily_return")))
 
 
-def fund_daily_returns(raw_nav: DataFrame) -> DataFrame:
+def fund_daily_returns(raw_nav: DataFrame, tasks: int | None = None) -> DataFrame:
     """Daily NAV returns from the raw NAV history (cleaned and gap-filled)."""
-    return daily_returns_from_kept(clean_kept_lines(raw_nav, extras=()))
+    return daily_returns_from_kept(clean_kept_lines(raw_nav, extras=(), tasks=tasks))
 
 
 def rolling_volatility(returns: DataFrame, days: int = 30) -> DataFrame:
@@ -78,5 +78,5 @@ def max_drawdown(kept: DataFrame) -> DataFrame:
                     F.col("w.peak").alias("peak_date"), F.col("w.trough").alias("trough_date")))
 
 
-def max_drawdown_by_fund(raw_nav: DataFrame) -> DataFrame:
-    return max_drawdown(clean_kept_lines(raw_nav, extras=()))
+def max_drawdown_by_fund(raw_nav: DataFrame, tasks: int | None = None) -> DataFrame:
+    return max_drawdown(clean_kept_lines(raw_nav, extras=(), tasks=tasks))

@@ -245,15 +245,17 @@ def nav_gap_summary(spark, raw_dir):
 
 
 def fund_daily_returns(spark, raw_dir):
-    return timeseries.fund_daily_returns(_nav(spark, raw_dir))
+    raw = _nav(spark, raw_dir)
+    return timeseries.fund_daily_returns(raw, tasks_for(raw))
 
 
 def rolling_nav_volatility(spark, raw_dir):
-    return timeseries.rolling_volatility(timeseries.fund_daily_returns(_nav(spark, raw_dir)))
+    return timeseries.rolling_volatility(fund_daily_returns(spark, raw_dir))
 
 
 def max_drawdown_by_fund(spark, raw_dir):
-    return timeseries.max_drawdown_by_fund(_nav(spark, raw_dir))
+    raw = _nav(spark, raw_dir)
+    return timeseries.max_drawdown_by_fund(raw, tasks_for(raw))
 
 
 def nav_outlier_days(spark, raw_dir):

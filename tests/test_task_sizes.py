@@ -33,6 +33,10 @@ def test_forward_fill(spark, folder, monkeypatch):
     _check(spark, folder, monkeypatch, jobs.forward_fill, FUNDS * DAYS)
 
 
+def test_rolling_volatility(spark, folder, monkeypatch):
+    _check(spark, folder, monkeypatch, jobs.rolling_nav_volatility, FUNDS * (DAYS - 1))
+
+
 def test_drop_invalid_rows(spark, folder, monkeypatch):
     _check(spark, folder, monkeypatch, jobs.drop_invalid_rows, FUNDS * DAYS)
 
