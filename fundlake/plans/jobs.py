@@ -381,7 +381,8 @@ def dim_fund(spark, raw_dir):
 
 
 def fact_nav(spark, raw_dir):
-    return warehouse.fact_nav(nav.clean_nav_history(_nav(spark, raw_dir)))
+    raw = _nav(spark, raw_dir)
+    return warehouse.fact_nav(nav.clean_nav_history(raw, tasks=tasks_for(raw)))
 
 
 def fact_transactions(spark, raw_dir):

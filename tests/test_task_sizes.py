@@ -41,5 +41,9 @@ def test_drop_invalid_rows(spark, folder, monkeypatch):
     _check(spark, folder, monkeypatch, jobs.drop_invalid_rows, FUNDS * DAYS)
 
 
+def test_fact_nav(spark, folder, monkeypatch):
+    _check(spark, folder, monkeypatch, jobs.fact_nav, FUNDS * DAYS)
+
+
 def test_parse_dates(spark, folder, monkeypatch):
     _check(spark, folder, monkeypatch, jobs.parse_dates, FUNDS * DAYS)
