@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.rules import clean_code, date_key
@@ -293,6 +293,23 @@ def build_star_schema(spark: SparkSession, raw: dict[str, DataFrame], root: str)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _one_row_per_rule(df: DataFrame, name: str, counts: Sequence[tuple[str, Column]]) -> DataFrame:
+    one = df.agg(*[n.alias(f"v{i}") for i, (_, n) in enumerate(counts)])
+    return one.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(f"v{i}").alias("violations")) for i, (rule, _) in enumerate(counts)])))
+
+
+def _fact_violations(fact: DataFrame, name: str, not_null: Sequence[str]) -> DataFrame:
+    """The rules on a fact's own columns. Distinct ids are counted as bits, so that a fact's ids are not shuffled one by one."""
+    key = TABLE_IDS[name]
+    groups = fact.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("_ids"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_no_{c}") for c in not_null])
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in groups.columns[1:]}
+    return _one_row_per_rule(groups, name, [(f"unique:{key}", total["_rows"] - total["_ids"]),
+                                            *[(f"not_null:{c}", total[f"_no_{c}"]) for c in not_null]])
+
+
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Count primary-key, unique, not-null and foreign-key violations.
 
@@ -300,17 +317,12 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     foreign_key: rows whose non-null value is absent from the dimension key.
     Meant for stored tables: the rules on one table's own columns share one scan.
     """
-    own = {"dim_fund": (("fund_id", "amfi_code"), ("amfi_code",)), "dim_date": (("date_id", "date"), ("date",)),
-           **{fact: ((TABLE_IDS[fact],), ()) for fact in FACT_TABLES}}
-    own["fact_nav"] = (own["fact_nav"][0], ("amfi_code", "date_id"))
-    found = []
+    own = {"dim_fund": (("fund_id", "amfi_code"), ("amfi_code",)), "dim_date": (("date_id", "date"), ("date",))}
+    found = [_fact_violations(tables[name], name, ("amfi_code", "date_id") if name == "fact_nav" else ()) for name in FACT_TABLES]
     for name, (unique, not_null) in own.items():
         counts = [*[(f"unique:{c}", F.count(F.lit(1)) - F.count_distinct(c)) for c in unique],
                   *[(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in not_null]]
-        one = tables[name].agg(*[n.alias(f"v{i}") for i, (_, n) in enumerate(counts)])
-        found.append(one.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
-            F.struct(F.lit(rule).alias("rule"), F.col(f"v{i}").alias("violations"))
-            for i, (rule, _) in enumerate(counts)]))))
+        found.append(_one_row_per_rule(tables[name], name, counts))
     for name in FACT_TABLES:
         for col, dim in (("amfi_code", "dim_fund"), ("date_id", "dim_date")):
             # Values are counted first, so a common one is looked up once.
