@@ -38,11 +38,13 @@ def normalize_kyc_statuses(raw: DataFrame) -> DataFrame:
 def transaction_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Distinct lines with every cleaned column, the raw columns ``keep`` and the first reject
     reason (bad_date, missing_type, bad_amount) or null for a kept line."""
-    date, amount = parse_date("transaction_date"), parse_number("amount")
+    # Parsed first, judged in a second step, so that no rule is written twice.
+    parsed = raw.distinct().withColumns({"_date": parse_date("transaction_date"), "_amount": parse_number("amount")})
+    date, amount = F.col("_date"), F.col("_amount")
     reason = (F.when(date.isNull(), F.lit(BAD_DATE))
               .when(is_blank("transaction_type"), F.lit(MISSING_TYPE))
               .when(F.coalesce(amount <= 0, F.lit(True)), F.lit(BAD_AMOUNT)))
-    return raw.distinct().select(
+    return parsed.select(
         "file_id", "line_no", date.alias("transaction_date"), amount.alias("amount"),
         transaction_type_label("transaction_type").alias("transaction_type"),
         kyc_label("kyc_status").alias("kyc_status"), "state",

@@ -36,7 +36,7 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     except AnalysisException as e:
         if not is_missing(e):
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).limit(0)  # known to be empty, so that joins with it fall away
 
 
 def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:

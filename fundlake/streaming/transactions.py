@@ -5,7 +5,8 @@ keeps the processed-file log in the checkpoint) and merge each micro-batch with
 ``foreachBatch``:
 
 * the batch is cleaned exactly as the batch cleaner does it (copies of a line
-  inside the batch collapse in the cleaner's ``distinct``);
+  inside the batch collapse in the cleaner's ``distinct``), in one pass that clean
+  lines and rejects are then taken from;
 * lines already stored by an earlier batch are skipped with an anti-join, against
   the stored keys of the batch's own files;
 * kept lines, rejects and the flow snapshot are written to folders keyed by the
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlake.operators.transactions import CLEAN_COLUMNS, clean_transactions, transaction_rejects
+from fundlake.operators.transactions import CLEAN_COLUMNS, transaction_lines
 from fundlake.schemas import RAW_SCHEMAS
+from fundlake.session import fresh_work_dir
 from fundlake.streaming.store import (BATCH, read_batches, read_snapshot, write_batch)
 
 CLEAN_SCHEMA = T.StructType([
@@ -61,19 +63,22 @@ def _stored_keys(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
 
 def merge_transaction_batch(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """Append the batch's new clean lines and rejects under ``store``; return the
-    new clean lines (read back from the store, so callers reuse the written rows)."""
+    new clean lines (read back from the store, so callers reuse the written rows).
+
+    Lines are parsed once, into a table that is emptied when both are stored.
+    """
     spark = batch.sparkSession
     lines_root, rejects_root = f"{store}/lines", f"{store}/rejects"
-    batch = batch.persist()
-    try:
-        seen = _stored_keys(spark, lines_root, batch, batch_id, CLEAN_SCHEMA)
-        new = clean_transactions(batch).join(seen, _KEY, "left_anti")
-        write_batch(new.select(*CLEAN_COLUMNS), lines_root, batch_id)
-        quarantined = _stored_keys(spark, rejects_root, batch, batch_id, REJECT_SCHEMA)
-        write_batch(transaction_rejects(batch).join(quarantined, _KEY, "left_anti"),
-                    rejects_root, batch_id)
-    finally:
-        batch.unpersist()
+    work = fresh_work_dir(spark, "transaction-lines")
+    parsed = transaction_lines(batch)
+    parsed.write.parquet(work)
+    lines = spark.read.schema(parsed.schema).parquet(work)
+    kept, rejected = lines.where("reason IS NULL"), lines.where("reason IS NOT NULL")
+    seen = _stored_keys(spark, lines_root, lines, batch_id, CLEAN_SCHEMA)
+    write_batch(kept.join(seen, _KEY, "left_anti").select(*CLEAN_COLUMNS), lines_root, batch_id)
+    quarantined = _stored_keys(spark, rejects_root, rejected, batch_id, REJECT_SCHEMA)
+    write_batch(rejected.select(*_KEY, "reason").join(quarantined, _KEY, "left_anti"), rejects_root, batch_id)
+    spark.createDataFrame([], parsed.schema).write.mode("overwrite").parquet(work)
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{lines_root}/{BATCH}={batch_id}")
 
 
